@@ -1,0 +1,15 @@
+"""The raw text archive: one text folder per ingest batch."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+def read_archive(spark: SparkSession, root: str) -> DataFrame:
+    """All archived lines with the batch_id of their folder (root/batch_id=N/part-*)."""
+    return spark.read.text(root)
+
+
+def read_json_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Spark's own JSON reader over archived lines: the schema is inferred from the data."""
+    return spark.read.json(path)
