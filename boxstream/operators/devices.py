@@ -63,20 +63,48 @@ def latest_per_key(
     return latest_rows(events, keys, order)
 
 
-def merge_device_table(current: DataFrame, events: DataFrame, fields: Sequence[str] = STORED_FIELDS) -> DataFrame:
+def merge_device_table(
+    current: DataFrame,
+    events: DataFrame,
+    fields: Sequence[str] = STORED_FIELDS,
+    order: Sequence[str] = ARRIVAL_ORDER,
+    keep: Sequence[str] = ROW_ORDER,
+) -> DataFrame:
     """Upsert keyed events into the device table.
 
-    A key with events takes its last event whole; other keys keep their
-    current row; nothing is deleted. Events are newer than every current row,
-    so the merge orders by source first (current rows, then events) and by
-    arrival within the events. One shuffle on row_key does both the
-    last-event pick and the merge. Applying the same events twice, or the
-    events in consecutive parts, gives the same table.
+    A key with events takes its last event (by `order`) whole; other keys
+    keep their current row; nothing is deleted. Events are newer than every
+    current row, so the merge orders by source first (current rows, then
+    events) and by arrival within the events. One shuffle on row_key does
+    both the last-event pick and the merge. Applying the same events twice,
+    or the events in consecutive parts, gives the same table.
+
+    `keep` names the order columns the table stores; current rows carry
+    theirs, missing order columns are null.
     """
-    cur = current.select("row_key", *fields, *ROW_ORDER, F.lit(0).alias("_source"), F.lit(None).cast("int").alias("element"))
-    new = events.select("row_key", *fields, *ROW_ORDER, F.lit(1).alias("_source"), "element")
-    both = cur.unionByName(new)
-    return latest_rows(both, ["row_key"], ["_source", *ARRIVAL_ORDER]).select("row_key", *fields, *ROW_ORDER)
+    cur_cols = set(current.columns)
+    new_cols = set(events.columns)
+    extra = [c for c in order if c not in keep]
+
+    def side(df: DataFrame, have: set[str], source: int) -> DataFrame:
+        cols = [F.col(c) if c in have else F.lit(None).alias(c) for c in [*keep, *extra]]
+        return df.select("row_key", *fields, *cols, F.lit(source).alias("_source"))
+
+    cur = side(current, cur_cols, 0)
+    new = side(events, new_cols, 1)
+    both = _union_typed(cur, new)
+    return latest_rows(both, ["row_key"], ["_source", *order]).select("row_key", *fields, *keep)
+
+
+def _union_typed(a: DataFrame, b: DataFrame) -> DataFrame:
+    """Union by name where a column that is only a null literal on one side takes the other side's type."""
+    types = {f.name: f.dataType for f in a.schema.fields}
+    types.update({f.name: f.dataType for f in b.schema.fields if f.dataType.typeName() != "void"})
+
+    def typed(df: DataFrame) -> DataFrame:
+        return df.select(*[F.col(n).cast(types[n]).alias(n) for n in a.columns])
+
+    return typed(a).unionByName(typed(b))
 
 
 def value_text(name: str) -> Column:

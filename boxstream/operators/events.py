@@ -82,12 +82,13 @@ def split_payloads(records: DataFrame, text: str = "value") -> DataFrame:
     return records.select(*others, F.posexplode(array_items(F.col(text))).alias("element", text))
 
 
-def _status(event: Column, corrupt: Column, required: Iterable[str]) -> Column:
-    key_missing = F.col(KEY_FIELDS[0]).isNull() | F.col(KEY_FIELDS[1]).isNull()
-    others = [f for f in required if f not in KEY_FIELDS]
+def _status(event: Column, parsed: Column, required: Iterable[str]) -> Column:
+    corrupt = parsed[CORRUPT_COLUMN]
+    key_missing = parsed[KEY_FIELDS[0]].isNull() | parsed[KEY_FIELDS[1]].isNull()
     field_missing = F.lit(False)
-    for name in others:
-        field_missing = field_missing | F.col(name).isNull()
+    for name in required:
+        if name not in KEY_FIELDS:
+            field_missing = field_missing | parsed[name].isNull()
     return (
         F.when(is_blank(event), "blank")
         .when(event.isNull() | (corrupt.isNotNull() & F.json_object_keys(event).isNull()), "malformed")
@@ -112,25 +113,31 @@ def classify_events(
     `required` lists the stored fields that must be present: all 65 by
     default; the key fields uuid and androidId are always required.
 
-    Every event is parsed exactly once: the parse runs inside the generator
-    that splits arrays, so filters on the status cannot copy the JSON parse
-    into other operators.
+    Parse and status run inside the generator that splits arrays: the JSON
+    is parsed once per event (a first transform), the status is computed
+    from the parsed struct (a second one), and filters on the status see a
+    plain generated column. Written as projections instead, the optimizer
+    would copy the parse into each filter and expand the 65-field status
+    test through every column alias.
     """
     others = [c for c in records.columns if c != text]
-    parsed_items = F.transform(
+    parsed = F.transform(
         array_items(F.col(text)),
         lambda t: F.struct(t.alias("event"), F.from_json(t, PARSE_SCHEMA, _PARSE_OPTIONS).alias("parsed")),
     )
-    exploded = records.select(*others, F.posexplode(parsed_items).alias("element", "_item"))
-    flat = exploded.select(
+    judged = F.transform(
+        parsed,
+        lambda x: F.struct(x["event"].alias("event"), x["parsed"].alias("parsed"),
+                           _status(x["event"], x["parsed"], required).alias("status")),
+    )
+    exploded = records.select(*others, F.posexplode(judged).alias("element", "_item"))
+    return exploded.select(
         *others,
         "element",
         F.col("_item.event").alias("event"),
         *[F.col(f"_item.parsed.{name}").alias(name) for name in EVENT_FIELD_NAMES],
-        F.col(f"_item.parsed.{CORRUPT_COLUMN}").alias(CORRUPT_COLUMN),
+        F.col("_item.status").alias("status"),
     )
-    status = _status(F.col("event"), F.col(CORRUPT_COLUMN), required)
-    return flat.withColumn("status", status).drop(CORRUPT_COLUMN)
 
 
 def accepted_events(classified: DataFrame) -> DataFrame:

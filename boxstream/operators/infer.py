@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
+import sys
 import json
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+# Ship this module's UDF code with the UDF, so Python workers need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 _PAIRS = T.ArrayType(T.StructType([
     T.StructField("field_name", T.StringType()),
     T.StructField("kind", T.StringType()),

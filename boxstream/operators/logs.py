@@ -13,16 +13,21 @@ for .gz files.
 
 from __future__ import annotations
 
+import sys
 import logging
 import zlib
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from boxstream.functions.text import decode_utf8, split_lines, strip_bom
 
+# Ship this module's UDF code with the UDF, so Python workers need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 log = logging.getLogger(__name__)
 
 _GUNZIP = T.StructType([
