@@ -272,6 +272,6 @@ def compact(spark: SparkSession, root: str, initial: DataFrame | None = None) ->
     target = f"{layout.snapshots}/upto={int(last)}"
     current = _latest_snapshot(spark, layout)
     if current is not None and current[1] == int(last):
-        return current[0]
+        return target
     read_device_table(spark, root, initial).write.mode("overwrite").parquet(target)
     return target
