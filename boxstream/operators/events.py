@@ -58,9 +58,13 @@ def topic_records(messages: DataFrame) -> DataFrame:
     )
 
 
-def distinct_records(records: DataFrame, keys: Sequence[str] = RECORD_ID) -> DataFrame:
-    """One row per record: rows repeating the record's position are copies."""
-    return records.dropDuplicates(list(keys))
+def distinct_records(records: DataFrame) -> DataFrame:
+    """One row per record: rows repeating a record's position are copies, equal in every column.
+
+    A plain distinct runs as a hash aggregation on all columns, which is
+    cheaper than keeping the first row per position (a sort aggregation).
+    """
+    return records.distinct()
 
 
 def array_items(text: Column) -> Column:

@@ -14,18 +14,23 @@ def event_statuses(classified: DataFrame) -> DataFrame:
     """One row per event: order columns and status. Copies of a record count once.
 
     Only the narrow columns are shuffled to drop copies, never the payload.
+    Copies are equal in every column, so a plain distinct (a hash
+    aggregation on all columns) drops them.
     """
-    narrow = classified.select(*EVENT_ID, "timestamp", "status")
-    return narrow.dropDuplicates(EVENT_ID).select("partition", "offset", "element", "timestamp", "status")
+    narrow = classified.select(*EVENT_ID, "timestamp", "status").distinct()
+    return narrow.select("partition", "offset", "element", "timestamp", "status")
 
 
 def status_counts(spark: SparkSession, classified: DataFrame) -> DataFrame:
     """Events per status, all six statuses present even at zero. Copies count once, array elements each.
 
-    Counting distinct event positions per status is one aggregation whose
-    map side already collapses repeated positions.
+    Copies are dropped on the event position, which spreads evenly over
+    tasks; the count per status then needs only one partial row per status
+    and task. (A distinct count grouped by status would send every position
+    of the dominant status 'ok' to a single task.)
     """
-    counts = classified.groupBy("status").agg(F.count_distinct(*EVENT_ID).alias("events"))
+    distinct = classified.select(*EVENT_ID, "status").distinct()
+    counts = distinct.groupBy("status").agg(F.count(F.lit(1)).alias("events"))
     # The six statuses are a fixed list, so this side is bounded.
     all_statuses = spark.createDataFrame([(s, i) for i, s in enumerate(STATUSES)], "status string, _pos int")
     joined = F.broadcast(all_statuses).join(counts, "status", "left")
@@ -67,19 +72,25 @@ def duplicate_payloads(records: DataFrame) -> DataFrame:
     them by exact text, so a hash collision cannot produce a false row. The
     candidate side is small when repeats are rare, and Spark then
     broadcasts it by its measured size instead of shuffling all payloads.
+
+    Both steps count in two levels: copies are dropped on (group, record
+    position), which spreads evenly, and the per-group count then takes one
+    partial row per task, so a payload repeated millions of times never
+    lands whole in one task.
     """
     texts = records.where(F.col("value").isNotNull() & ~is_blank("value"))
     hashed = texts.withColumn("_h", F.xxhash64("value"))
     candidates = (
-        hashed.groupBy("_h")
-        .agg(F.count_distinct(*RECORD_ID).alias("_n"))
+        hashed.select("_h", *RECORD_ID).dropDuplicates(["_h", *RECORD_ID])
+        .groupBy("_h").agg(F.count(F.lit(1)).alias("_n"))
         .where(F.col("_n") >= 2)
         .select("_h")
     )
     repeats = hashed.join(candidates, "_h", "left_semi")
-    grouped = repeats.groupBy("value").agg(
-        F.count_distinct(*RECORD_ID).alias("records"),
-        F.min("timestamp").alias("first_timestamp"),
+    per_record = repeats.groupBy("value", *RECORD_ID).agg(F.min("timestamp").alias("_ts"))
+    grouped = per_record.groupBy("value").agg(
+        F.count(F.lit(1)).alias("records"),
+        F.min("_ts").alias("first_timestamp"),
     )
     return grouped.where(F.col("records") >= 2)
 
@@ -105,15 +116,20 @@ def late_winners(accepted: DataFrame) -> DataFrame:
 def upsert_effects(state: DataFrame, accepted: DataFrame) -> DataFrame:
     """Per row key of the merged table: inserted, replaced or kept, and its accepted events (copies once).
 
-    The current keys and the events are unioned and grouped once by row_key.
+    Events are first reduced to distinct (row_key, position) pairs, which
+    spread evenly over tasks; counting them per key then takes one partial
+    row per key and task, so a busy device never lands whole in one task.
+    The current keys are unioned in and grouped once more by row_key.
     """
-    cur = state.select("row_key", F.lit(1).alias("_in_state"), *[F.lit(None).cast(t) for t in ("string", "int", "bigint", "int")]).toDF(
-        "row_key", "_in_state", *EVENT_ID
+    events = (
+        accepted.select("row_key", *EVENT_ID).dropDuplicates(["row_key", *EVENT_ID])
+        .groupBy("row_key").agg(F.count(F.lit(1)).alias("events"))
+        .select("row_key", F.lit(0).alias("_in_state"), "events")
     )
-    new = accepted.select("row_key", F.lit(0).alias("_in_state"), *EVENT_ID)
-    grouped = cur.unionByName(new).groupBy("row_key").agg(
+    cur = state.select("row_key", F.lit(1).alias("_in_state"), F.lit(0).cast("bigint").alias("events"))
+    grouped = cur.unionByName(events).groupBy("row_key").agg(
         F.max("_in_state").alias("_in_state"),
-        F.count_distinct(*EVENT_ID).alias("events"),
+        F.sum("events").alias("events"),
     )
     effect = (
         F.when(F.col("events") == 0, "kept")

@@ -80,7 +80,7 @@ def validation_summary(spark: SparkSession, folder: str) -> DataFrame:
 def parse_events(spark: SparkSession, folder: str) -> DataFrame:
     """Every non-blank event as 68 rows, one per declared field, with its parsed value as text."""
     events = classified(spark, folder).where(F.col("status") != "blank")
-    events = events.dropDuplicates(EVENT_ID)
+    events = events.distinct()
     malformed = F.col("status") == "malformed"
     typed = events.select(
         "partition", "offset", "element", "timestamp",
@@ -92,7 +92,7 @@ def parse_events(spark: SparkSession, folder: str) -> DataFrame:
 
 def project_events(spark: SparkSession, folder: str) -> DataFrame:
     """The 65 stored fields of every accepted event, one row per field."""
-    events = accepted(spark, folder).dropDuplicates(EVENT_ID)
+    events = accepted(spark, folder).distinct()
     return field_rows(events, ["partition", "offset", "element", "timestamp"], STORED_FIELDS)
 
 
@@ -101,7 +101,7 @@ def device_key_rows(spark: SparkSession, folder: str) -> DataFrame:
     events = classified(spark, folder).where(
         F.col("status").isin("type_mismatch", "missing_key", "missing_field", "ok")
     )
-    narrow = events.select(*EVENT_ID, "timestamp", "uuid", "androidId").dropDuplicates(EVENT_ID)
+    narrow = events.select(*EVENT_ID, "timestamp", "uuid", "androidId").distinct()
     return narrow.select("partition", "offset", "element", "timestamp", "uuid", "androidId",
                          device_key().alias("row_key"))
 
@@ -110,7 +110,7 @@ def reject_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every event that cannot enter the device table, with its text and the reason."""
     events = classified(spark, folder).where(F.col("status").isin(*REJECT_STATUSES))
     narrow = events.select(*EVENT_ID, "timestamp", F.col("event").alias("value"), F.col("status").alias("reason"))
-    return narrow.dropDuplicates(EVENT_ID).select("partition", "offset", "element", "timestamp", "value", "reason")
+    return narrow.distinct().select("partition", "offset", "element", "timestamp", "value", "reason")
 
 
 def key_collisions(spark: SparkSession, folder: str) -> DataFrame:

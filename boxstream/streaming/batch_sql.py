@@ -16,7 +16,7 @@ DEFAULT_SQL = f"SELECT status, count(*) AS events FROM {VIEW} GROUP BY status"
 
 def run_sql_on_batch(batch: DataFrame, batch_id: int, out: str, sql: str) -> None:
     """Parse the batch, register it as a view in the batch's own session and store the SQL result."""
-    records = batch.dropDuplicates(RECORD_ID)
+    records = batch.distinct()
     if records.isEmpty():
         return
     events = classify_events(records.select(*RECORD_ID, "timestamp", "value"))

@@ -153,7 +153,7 @@ def process_batch(
     Copies of a record inside the batch are dropped first; the deduplicated
     batch is persisted so the sinks share one read of the source.
     """
-    records = batch.dropDuplicates(RECORD_ID).persist(StorageLevel.MEMORY_AND_DISK)
+    records = batch.distinct().persist(StorageLevel.MEMORY_AND_DISK)
     try:
         if records.isEmpty():
             return
