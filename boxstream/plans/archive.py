@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from boxstream.operators.devices import field_rows, latest_rows
 from boxstream.operators.events import accepted_events, classify_events
 from boxstream.operators.infer import infer_field_kinds
-from boxstream.operators.volume import volume_by_batch, volume_report
+from boxstream.operators.volume import count_lines as count_archive_lines, volume_by_batch, volume_report
 from boxstream.schema import STORED_FIELDS
 from boxstream.session import new_work_dir
 from boxstream.sinks.report import append_report, deliver_report
@@ -33,6 +33,14 @@ GROUP BY batch_ms
 """
 
 
+def count_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every archived line, blank, fragment, malformed and repeated ones included: one row, `lines`."""
+    return count_archive_lines(archive_lines(spark, folder))
+
+
+COUNT_LINES_SQL = "SELECT count(*) AS lines FROM archive_lines"
+
+
 def report_archive_volume(
     spark: SparkSession,
     folder: str,

@@ -169,3 +169,8 @@ def test_report_matches_sql(spark, folder, tmp_path):
     assert [tuple(r) for r in got] == [tuple(r) for r in want]
     assert json.loads(delivered[0]) == {"dataHash": "", "dataType": "101", "dataAmount": got[0].dataAmount}
     assert spark.read.json(str(tmp_path / "log")).count() == 1
+
+
+def test_count_lines_matches_sql(spark, folder):
+    want = _duck(folder, archive.COUNT_LINES_SQL, ["archive_lines"])
+    assert [tuple(r) for r in archive.count_lines(spark, folder).collect()] == [tuple(r) for r in want]
