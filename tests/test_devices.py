@@ -155,8 +155,9 @@ def test_rows_by_uuid_prefix(spark, folder, state):
 
 def test_latest_plan_trims_before_shuffle(spark, small):
     plan = devices.latest_per_device(spark, small)._jdf.queryExecution().executedPlan().toString()
-    assert "WindowGroupLimit" in plan or "AdaptiveSparkPlan" in plan
-    physical = devices.latest_per_device(spark, small)
-    physical.count()
-    final = physical._jdf.queryExecution().executedPlan().toString()
-    assert "Python" not in final
+    assert plan.count("Exchange hashpartitioning") == 1
+    below_exchange = plan.split("Exchange hashpartitioning", 1)[1]
+    assert "WindowGroupLimit" in below_exchange and "Partial" in below_exchange
+    assert "Python" not in plan
+    merged = devices.upsert_devices(spark, small)._jdf.queryExecution().executedPlan().toString()
+    assert merged.count("Exchange hashpartitioning") == 1

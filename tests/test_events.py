@@ -128,8 +128,10 @@ def test_duplicate_payloads(spark, folder, raw):
 
 def test_parse_runs_once_and_stays_in_jvm(spark, small):
     plan = topic.accepted(spark, small)._jdf.queryExecution().executedPlan().toString()
-    assert plan.count("from_json(") == 1 or plan.count("from_json") <= 2
-    assert "PythonUDF" not in plan and "ArrowEvalPython" not in plan
+    # One parse splits arrays, one parses the event: neither is copied into a filter.
+    assert plan.count("from_json(") == 2
+    assert plan.count("Generate ") == 1
+    assert "PythonUDF" not in plan and "ArrowEvalPython" not in plan and "BatchEvalPython" not in plan
 
 
 def test_statuses_of_made_up_events(spark):
