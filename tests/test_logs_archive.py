@@ -174,3 +174,25 @@ def test_report_matches_sql(spark, folder, tmp_path):
 def test_count_lines_matches_sql(spark, folder):
     want = _duck(folder, archive.COUNT_LINES_SQL, ["archive_lines"])
     assert [tuple(r) for r in archive.count_lines(spark, folder).collect()] == [tuple(r) for r in want]
+
+
+def test_text_source_reader_matches_binary_listing(spark, tmp_path):
+    import os
+    from boxstream.sources.logs import list_log_files, read_log_lines
+
+    tree = list(TREE)
+    tree.append(("/logs/many/long.log", b"".join(b"line %d\n" % i for i in range(5000))))
+    for path, blob in tree:
+        target = tmp_path / path.lstrip("/")
+        target.parent.mkdir(parents=True, exist_ok=True)
+        target.write_bytes(blob)
+    root = str(tmp_path / "logs")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        by_text = sorted((os.path.basename(r.path), r.line_no, r.line) for r in read_log_lines(spark, root).collect())
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    by_binary = sorted((os.path.basename(r.path), r.line_no, r.line)
+                       for r in log_lines(list_log_files(spark, root)).collect())
+    assert by_text == by_binary
+    assert ("long.log", 5000, "line 4999") in by_text
