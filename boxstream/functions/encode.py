@@ -32,3 +32,13 @@ def encode_field(name: str, col: Column | None = None) -> Column:
     if kind == "boolean":
         return encode_boolean(c)
     return encode_string(c)
+
+
+def encode_field_sql(quoted: str, name: str) -> str:
+    """SQL form of encode_field for a quoted column name."""
+    kind = FIELD_TYPES[name]
+    if kind == "bigint":
+        return f"unhex(lpad(hex({quoted}), 16, '0'))"
+    if kind == "boolean":
+        return f"CASE WHEN {quoted} THEN X'FF' WHEN NOT {quoted} THEN X'00' END"
+    return f"CAST({quoted} AS BINARY)"

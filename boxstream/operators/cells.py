@@ -7,7 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from boxstream.functions.encode import encode_field
+from boxstream.functions.encode import encode_field_sql
+from boxstream.operators.devices import stack_fields
 from boxstream.schema import CELL_FAMILY, STORED_FIELDS
 
 
@@ -15,12 +16,11 @@ def encoded_rows(table: DataFrame, fields: Sequence[str] = STORED_FIELDS) -> Dat
     """One row per table row and field: row_key, field, value as the bytes a key-value store keeps.
 
     Strings are UTF-8 (empty gives zero bytes), bigints 8 bytes big-endian,
-    booleans one byte FF or 00. A null value stays null. The 65 encoded
-    columns replace the typed ones in a single projection, so the plan never
-    carries both at once.
+    booleans one byte FF or 00. A null value stays null. Each value is
+    encoded inside the one generator that unpivots the row, so the plan never
+    carries 65 typed and 65 encoded columns at once.
     """
-    wide = table.select("row_key", *[encode_field(f).alias(f) for f in fields])
-    return wide.unpivot(["row_key"], list(fields), "field", "value")
+    return table.selectExpr(*stack_fields(["row_key"], fields, lambda q, name: encode_field_sql(q, name)))
 
 
 def to_cells(table: DataFrame, fields: Sequence[str] = STORED_FIELDS, family: str = CELL_FAMILY) -> DataFrame:

@@ -112,6 +112,22 @@ def value_text(name: str) -> Column:
     return F.col(name).cast("string").alias(name)
 
 
+def _quoted(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
+def stack_fields(ids: Sequence[str], fields: Sequence[str], value_sql, after: Sequence[str] = (),
+                 field: str = "field", value: str = "value") -> list[str]:
+    """SQL select items that turn one wide row into one row per field with stack().
+
+    One generator expression is analysed once, where a column-by-column
+    unpivot costs one analysis round per column.
+    """
+    pairs = ", ".join(f"'{f}', {value_sql(_quoted(f), f)}" for f in fields)
+    return [*[_quoted(c) for c in ids], f"stack({len(fields)}, {pairs}) AS ({_quoted(field)}, {_quoted(value)})",
+            *[_quoted(c) for c in after]]
+
+
 def field_rows(
     df: DataFrame,
     ids: Sequence[str],
@@ -122,9 +138,8 @@ def field_rows(
 ) -> DataFrame:
     """One row per input row and field: the id columns, the field name, its value as text.
 
-    Null values stay as rows with a null value. Columns in `after` are
-    carried along and placed after the value.
+    Values are strings unchanged, bigints in decimal, booleans 'true' or
+    'false'; null values stay as rows with a null value. Columns in `after`
+    are carried along and placed after the value.
     """
-    wide = df.select(*ids, *after, *[value_text(f) for f in fields])
-    long = wide.unpivot(list(ids) + list(after), list(fields), field, value)
-    return long.select(*ids, field, value, *after)
+    return df.selectExpr(*stack_fields(ids, fields, lambda q, _: f"CAST({q} AS STRING)", after, field, value))
