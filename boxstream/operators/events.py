@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from boxstream.functions.keys import device_key
-from boxstream.functions.text import decode_utf8, is_blank
+from boxstream.functions.text import decode_utf8
 from boxstream.schema import (
     CORRUPT_COLUMN,
     EVENT_FIELD_NAMES,
@@ -40,7 +40,10 @@ RECORD_ID: list[str] = ["record_topic", "partition", "offset"]
 # Columns that identify one event: a record, then the element within it.
 EVENT_ID: list[str] = RECORD_ID + ["element"]
 
-_PARSE_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_COLUMN}
+# A payload that starts, after white space, with '[' may be an array of events.
+ARRAY_PATTERN = r"^\s*\["
+# Empty or only white space.
+BLANK_PATTERN = r"^\s*$"
 
 
 def topic_records(messages: DataFrame) -> DataFrame:
@@ -73,7 +76,7 @@ def array_items(text: Column) -> Column:
     A payload whose text starts (after white space) with '[' and parses as a
     JSON array gives its elements; any other payload is a single event.
     """
-    elements = F.when(text.rlike(r"^\s*\["), F.from_json(text, "array<string>"))
+    elements = F.when(text.rlike(ARRAY_PATTERN), F.from_json(text, "array<string>"))
     return F.coalesce(elements, F.array(text))
 
 
@@ -86,20 +89,20 @@ def split_payloads(records: DataFrame, text: str = "value") -> DataFrame:
     return records.select(*others, F.posexplode(array_items(F.col(text))).alias("element", text))
 
 
-def _status(event: Column, parsed: Column, required: Iterable[str]) -> Column:
-    corrupt = parsed[CORRUPT_COLUMN]
-    key_missing = parsed[KEY_FIELDS[0]].isNull() | parsed[KEY_FIELDS[1]].isNull()
-    field_missing = F.lit(False)
-    for name in required:
-        if name not in KEY_FIELDS:
-            field_missing = field_missing | parsed[name].isNull()
+def _sql_str(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def _status_sql(event: str, parsed: str, required: Iterable[str]) -> str:
+    """SQL form of the status rules for an event text and its parsed struct."""
+    missing = " OR ".join(f"{parsed}.`{n}` IS NULL" for n in required if n not in KEY_FIELDS) or "false"
     return (
-        F.when(is_blank(event), "blank")
-        .when(event.isNull() | (corrupt.isNotNull() & F.json_object_keys(event).isNull()), "malformed")
-        .when(corrupt.isNotNull(), "type_mismatch")
-        .when(key_missing, "missing_key")
-        .when(field_missing, "missing_field")
-        .otherwise("ok")
+        f"CASE WHEN {event} RLIKE {_sql_str(BLANK_PATTERN)} THEN 'blank' "
+        f"WHEN {event} IS NULL OR ({parsed}.{CORRUPT_COLUMN} IS NOT NULL AND json_object_keys({event}) IS NULL) "
+        f"THEN 'malformed' "
+        f"WHEN {parsed}.{CORRUPT_COLUMN} IS NOT NULL THEN 'type_mismatch' "
+        f"WHEN {parsed}.`{KEY_FIELDS[0]}` IS NULL OR {parsed}.`{KEY_FIELDS[1]}` IS NULL THEN 'missing_key' "
+        f"WHEN {missing} THEN 'missing_field' ELSE 'ok' END"
     )
 
 
@@ -122,25 +125,29 @@ def classify_events(
     from the parsed struct (a second one), and filters on the status see a
     plain generated column. Written as projections instead, the optimizer
     would copy the parse into each filter and expand the 65-field status
-    test through every column alias.
+    test through every column alias. The expressions are written as SQL text
+    so the whole step is analysed in two rounds, not one per column.
     """
     others = [c for c in records.columns if c != text]
-    parsed = F.transform(
-        array_items(F.col(text)),
-        lambda t: F.struct(t.alias("event"), F.from_json(t, PARSE_SCHEMA, _PARSE_OPTIONS).alias("parsed")),
+    col = "`" + text.replace("`", "``") + "`"
+    items = (
+        f"coalesce(CASE WHEN {col} RLIKE {_sql_str(ARRAY_PATTERN)} "
+        f"THEN from_json({col}, 'array<string>') END, array({col}))"
     )
-    judged = F.transform(
-        parsed,
-        lambda x: F.struct(x["event"].alias("event"), x["parsed"].alias("parsed"),
-                           _status(x["event"], x["parsed"], required).alias("status")),
+    options = f"map('mode', 'PERMISSIVE', 'columnNameOfCorruptRecord', '{CORRUPT_COLUMN}')"
+    parsed = f"transform({items}, t -> named_struct('event', t, 'parsed', from_json(t, {_sql_str(PARSE_SCHEMA.json())}, {options})))"
+    judged = (
+        f"transform({parsed}, x -> named_struct('event', x.event, 'parsed', x.parsed, "
+        f"'status', {_status_sql('x.event', 'x.parsed', required)}))"
     )
-    exploded = records.select(*others, F.posexplode(judged).alias("element", "_item"))
-    return exploded.select(
-        *others,
+    quoted_others = ["`" + c.replace("`", "``") + "`" for c in others]
+    exploded = records.selectExpr(*quoted_others, f"posexplode({judged}) AS (element, _item)")
+    return exploded.selectExpr(
+        *quoted_others,
         "element",
-        F.col("_item.event").alias("event"),
-        *[F.col(f"_item.parsed.{name}").alias(name) for name in EVENT_FIELD_NAMES],
-        F.col("_item.status").alias("status"),
+        "_item.event AS event",
+        *[f"_item.parsed.`{name}` AS `{name}`" for name in EVENT_FIELD_NAMES],
+        "_item.status AS status",
     )
 
 
