@@ -136,12 +136,12 @@ def classify_events(
     )
     options = f"map('mode', 'PERMISSIVE', 'columnNameOfCorruptRecord', '{CORRUPT_COLUMN}')"
     parsed = f"transform({items}, t -> named_struct('event', t, 'parsed', from_json(t, {_sql_str(PARSE_SCHEMA.json())}, {options})))"
-    judged = (
+    with_status = (
         f"transform({parsed}, x -> named_struct('event', x.event, 'parsed', x.parsed, "
         f"'status', {_status_sql('x.event', 'x.parsed', required)}))"
     )
     quoted_others = ["`" + c.replace("`", "``") + "`" for c in others]
-    exploded = records.selectExpr(*quoted_others, f"posexplode({judged}) AS (element, _item)")
+    exploded = records.selectExpr(*quoted_others, f"posexplode({with_status}) AS (element, _item)")
     return exploded.selectExpr(
         *quoted_others,
         "element",

@@ -72,7 +72,7 @@ def infer_field_kinds(lines: DataFrame, text: str = "value") -> DataFrame:
     kind is 'boolean', 'bigint' (whole numbers fitting 64 bits), 'double'
     (numbers, not all such integers), 'struct', 'array', or 'string', which
     also covers mixed kinds and fields only ever null. Each line's fields are
-    found in parallel; the per-field verdict is a partial-then-final
+    found in parallel; the per-field result is a partial-then-final
     aggregation, so only one small row per field and task crosses the network.
     """
     pairs = lines.select(F.explode(json_field_kinds(F.col(text))).alias("p")).select("p.*")
