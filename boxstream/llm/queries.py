@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from boxstream.llm.decontaminate import benchmark_matches
 from boxstream.llm.exact_dedup import exact_groups
 from boxstream.llm.mixing import letter_share, mix_sources, word_count
+from boxstream.llm.near_dedup import near_duplicates
 from boxstream.sources.tables import read_table
 
 
@@ -25,3 +26,8 @@ def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Documents that contain benchmark items, also re-parameterised ones."""
     return benchmark_matches(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that share at least 85 per cent of their runs of five words."""
+    return near_duplicates(read_table(spark, folder, "documents"), percent=85)
