@@ -83,3 +83,22 @@ def amount_before(df: DataFrame, group: list[str], position: str, tie: str, amou
         .withColumn(into, F.col("_start") + F.coalesce(F.sum(amount).over(within), F.lit(0)))
         .drop("_bin", "_b", "_start", *[f"_g{i}" for i in range(len(group))])
     )
+
+
+def held_out(doc_id: str = "doc_id") -> Column:
+    """True for the fifth of all documents that no model learns from."""
+    return F.crc32(F.col(doc_id).cast("string")) % 5 == 0
+
+
+def training_sample(documents: DataFrame, labelled: DataFrame, per_label: int) -> DataFrame:
+    """Texts to learn from: up to per_label documents of every label, the same ones each time.
+
+    `labelled` has doc_id and label. The ids are chosen first, from narrow
+    rows, so only the chosen texts leave their partition. The result is small
+    enough for one machine: per_label rows for each label.
+    """
+    order = Window.partitionBy("label").orderBy(F.xxhash64("doc_id"), "doc_id")
+    usable = labelled.where(F.col("label").isNotNull() & F.col("doc_id").isNotNull() & ~held_out())
+    chosen = usable.select("doc_id", "label").distinct().withColumn("_n", F.row_number().over(order)).where(F.col("_n") <= per_label)
+    texts = documents.select("doc_id", "text").where("text IS NOT NULL")
+    return texts.join(F.broadcast(chosen.drop("_n")), "doc_id").orderBy("doc_id", "label")

@@ -14,7 +14,7 @@ from boxstream.llm.components import connected_components
 from boxstream.llm.set_sketch import REGISTERS, joint_similarity, sketch_sets
 from boxstream.llm.text_arrays import WHITE_SPACE, mix, run_hashes, text_groups, word_hashes, word_spans
 
-BAND = 4
+BAND = 5
 
 
 def _shingle_sets(column: pa.Array, width: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -96,7 +96,7 @@ def _likely(threshold: float):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows:
-                left, right = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint8).reshape(-1, REGISTERS) for c in ("left", "right"))
+                left, right = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.int16).reshape(-1, REGISTERS) for c in ("left", "right"))
                 sizes = [batch.column(c).to_numpy(zero_copy_only=False) for c in ("n_left", "n_right")]
                 batch = batch.filter(pa.array(joint_similarity(left, right, *sizes) >= least))
             yield batch.select(["a", "b"])
@@ -125,8 +125,8 @@ def near_duplicates(documents: DataFrame, percent: int = 85, width: int = 5) ->
        pair across components. Runs that no other such document has bound what a
        pair can share, which rules out most pairs by a comparison of counts.
 
-    Two linked documents share no band with a chance of about 2 in a million at
-    80 per cent and of 1 in 100 million at 85.
+    Two linked documents share no band with a chance of about 1 in 20,000 at
+    80 per cent and of 1 in 2 million at 85.
 
     A doc_id names one document; rows that repeat it belong together. Rows
     without a doc_id are linked with nothing and kept, with a null component_id.
@@ -142,7 +142,7 @@ def near_duplicates(documents: DataFrame, percent: int = 85, width: int = 5) ->
     )
     nodes = cut_lineage(nodes)
 
-    bands = F.transform(F.sequence(F.lit(0), F.lit(REGISTERS // BAND - 1)), lambda i: F.xxhash64(i, F.substring("registers", i * BAND + 1, F.lit(BAND))))
+    bands = F.transform(F.sequence(F.lit(0), F.lit(REGISTERS // BAND - 1)), lambda i: F.xxhash64(i, F.substring("registers", i * BAND * 2 + 1, F.lit(BAND * 2))))
     banded = nodes.select("id", F.explode(bands).alias("bucket"))
     crowded = banded.groupBy("bucket").agg(F.count("*").alias("n_bucket")).where("n_bucket > 1")
     members = cut_lineage(banded.join(crowded, "bucket"))
@@ -173,12 +173,16 @@ def near_duplicates(documents: DataFrame, percent: int = 85, width: int = 5) ->
     shared = open_sets.groupBy("shingle").agg(F.count("*").alias("n_docs")).where("n_docs > 1")
     reach = open_sets.join(shared, "shingle").groupBy("id").agg(F.count("*").alias("common"))
     reach = reach.join(nodes.select("id", "n"), "id").where(F.col("common") * 100 >= F.col("n") * percent)
-    able = open_rows.join(reach, "id")
+    able = open_rows.join(reach, "id").join(open_rows.groupBy("id").agg(F.collect_set("bucket").alias("buckets")), "id")
+    able = able.select("bucket", "id", "part", "common", "n", "buckets")
     most = F.least("common", "common2")
-    across = able.join(able.toDF("id2", "bucket", "part2", "common2", "n2"), "bucket").where(
-        (F.col("id") < F.col("id2")) & (F.col("part") != F.col("part2")) & (most * 100 >= (F.col("n") + F.col("n2") - most) * percent)
+    # A pair that shares several buckets is compared in the first of them only.
+    across = able.join(able.toDF("bucket", "id2", "part2", "common2", "n2", "buckets2"), "bucket").where(
+        (F.col("id") < F.col("id2")) & (F.col("part") != F.col("part2"))
+        & (most * 100 >= (F.col("n") + F.col("n2") - most) * percent)
+        & (F.array_min(F.array_intersect("buckets", "buckets2")) == F.col("bucket"))
     )
-    rest = cut_lineage(confirmed(across.select(F.col("id").alias("a"), F.col("id2").alias("b")).distinct()))
+    rest = cut_lineage(confirmed(across.select(F.col("id").alias("a"), F.col("id2").alias("b"))))
     if not rest.isEmpty():
         parts = connected_components(links.union(rest))
 

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from boxstream.llm.decontaminate import benchmark_matches
 from boxstream.llm.exact_dedup import exact_groups
+from boxstream.llm.language_id import identify_languages
+from boxstream.llm.license_scan import license_labels
 from boxstream.llm.mixing import letter_share, mix_sources, word_count
 from boxstream.llm.near_dedup import near_duplicates
 from boxstream.sources.tables import read_table
@@ -31,3 +33,13 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that share at least 85 per cent of their runs of five words."""
     return near_duplicates(read_table(spark, folder, "documents"), percent=85)
+
+
+def languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document, learned from the documents that are not held out."""
+    return identify_languages(read_table(spark, folder, "documents"))
+
+
+def licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """License notices in every document."""
+    return license_labels(read_table(spark, folder, "documents"))

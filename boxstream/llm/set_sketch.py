@@ -2,17 +2,20 @@
 
 Every element draws one exponentially distributed number per register. A
 register keeps the smallest one, rounded to a grid of exponentially spaced
-values and cut off at both ends, in one byte. Sketches of two sets merge by
+values and cut off at both ends, in two bytes. Sketches of two sets merge by
 taking the larger register values.
+
+The finer the grid, the rarer unrelated sets agree in a register by chance: at
+a base of 1.01 one register in 400 does.
 """
 
 from __future__ import annotations
 
 import numpy as np
 
-BASE = 1.1
+BASE = 1.01
 RATE = 20.0
-REGISTERS = 100
+REGISTERS = 125
 _FACTORS = np.random.default_rng(8).integers(0, 1 << 63, REGISTERS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
@@ -22,11 +25,11 @@ def sketch_sets(elements: np.ndarray, starts: np.ndarray) -> np.ndarray:
     No set may be empty. The smallest exponential number comes from the
     smallest uniform one, so only minima are turned into register values.
     """
-    out = np.empty((len(starts), REGISTERS), np.uint8)
+    out = np.empty((len(starts), REGISTERS), np.int16)
     for j, factor in enumerate(_FACTORS):
         least = np.minimum.reduceat(elements * factor, starts)
         exponential = -np.log1p(-(least.astype(np.float64) + 1) / 2.0**64 * (1 - 1e-15)) / RATE
-        out[:, j] = np.clip(np.floor(1 - np.log(exponential) / np.log(BASE)), 0, 255)
+        out[:, j] = np.clip(np.floor(1 - np.log(exponential) / np.log(BASE)), 0, 32767)
     return out
 
 
