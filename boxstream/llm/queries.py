@@ -11,6 +11,8 @@ from boxstream.llm.language_id import identify_languages
 from boxstream.llm.license_scan import license_labels
 from boxstream.llm.mixing import letter_share, mix_sources, word_count
 from boxstream.llm.near_dedup import near_duplicates
+from boxstream.llm.quality_sampling import resample_by_quality
+from boxstream.llm.toxicity import score_toxicity
 from boxstream.sources.tables import read_table
 
 
@@ -43,3 +45,13 @@ def languages(spark: SparkSession, folder: str) -> DataFrame:
 def licenses(spark: SparkSession, folder: str) -> DataFrame:
     """License notices in every document."""
     return license_labels(read_table(spark, folder, "documents"))
+
+
+def toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """A toxicity score for every document, learned from the labels that are not held out."""
+    return score_toxicity(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"))
+
+
+def quality_sample(spark: SparkSession, folder: str) -> DataFrame:
+    """The better half of all documents, drawn by importance resampling."""
+    return resample_by_quality(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"))
