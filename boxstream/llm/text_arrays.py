@@ -31,21 +31,24 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
+def all_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of a string column and its offsets: text i is bytes[offsets[i]:offsets[i + 1]]. Null texts are empty."""
+    column = pc.fill_null(column.cast(pa.large_string()), "")
+    if not len(column):
+        return np.zeros(0, np.uint8), np.zeros(1, np.int64)
+    _, offsets, data = column.buffers()
+    offsets = np.frombuffer(offsets, np.int64)[column.offset : column.offset + len(column) + 1]
+    data = np.frombuffer(data, np.uint8) if data is not None and data.size else np.zeros(0, np.uint8)
+    return data[offsets[0] : offsets[-1]], offsets - offsets[0]
+
+
 def text_groups(column: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
     """Cut a string column into groups of rows of bounded size.
 
-    Yields (first row, row after the last, bytes, offsets): text i of the
-    group is bytes[offsets[i]:offsets[i + 1]]. Null texts are empty.
+    Yields (first row, row after the last, bytes, offsets) as all_bytes() has them.
     """
-    column = pc.fill_null(column.cast(pa.large_string()), "")
-    if isinstance(column, pa.ChunkedArray):
-        column = column.combine_chunks()
+    data, offsets = all_bytes(column)
     n = len(column)
-    if not n:
-        return
-    _, offsets, data = column.buffers()
-    offsets = np.frombuffer(offsets, np.int64)[column.offset : column.offset + n + 1]
-    data = np.frombuffer(data, np.uint8) if data is not None and data.size else np.zeros(0, np.uint8)
     first = 0
     while first < n:
         last = int(np.searchsorted(offsets, offsets[first] + GROUP_BYTES, "right")) - 1
@@ -72,15 +75,20 @@ def word_spans(data: np.ndarray, offsets: np.ndarray, separators: np.ndarray) ->
     return starts, np.flatnonzero(ends) + 1 - starts, np.searchsorted(starts, offsets)
 
 
-def word_hashes(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of every word; A to Z and a to z count as equal."""
-    if not len(starts):
-        return np.zeros(0, np.uint64)
-    first = np.cumsum(lengths) - lengths
-    place = np.arange(int(lengths.sum()), dtype=np.int64) - np.repeat(first, lengths)
-    weights = mix((np.arange(int(lengths.max()), dtype=np.uint64) + np.uint64(1)) * _STEP) | np.uint64(1)
-    values = BYTE_CODES[data[np.repeat(starts, lengths) + place]] * weights[place]
-    return mix(np.add.reduceat(values, first))
+def word_hashes(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray, at_once: int = 1 << 16) -> np.ndarray:
+    """A 64-bit hash of every word; A to Z and a to z count as equal.
+
+    Words are hashed `at_once` at a time, since each byte takes several numbers.
+    """
+    out = np.zeros(len(starts), np.uint64)
+    for i in range(0, len(starts), at_once):
+        begins, sizes = starts[i : i + at_once], lengths[i : i + at_once]
+        first = np.cumsum(sizes) - sizes
+        place = np.arange(int(sizes.sum()), dtype=np.int64) - np.repeat(first, sizes)
+        weights = mix((np.arange(int(sizes.max()), dtype=np.uint64) + np.uint64(1)) * _STEP) | np.uint64(1)
+        values = BYTE_CODES[data[np.repeat(begins, sizes) + place]] * weights[place]
+        out[i : i + at_once] = mix(np.add.reduceat(values, first))
+    return out
 
 
 def run_hashes(words: np.ndarray, width: int) -> np.ndarray:

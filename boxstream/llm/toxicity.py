@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from boxstream.llm.common import held_out, training_sample
-from boxstream.llm.text_arrays import BYTE_CODES, PUNCTUATION, run_hashes, text_groups, word_hashes, word_spans
+from boxstream.llm.text_arrays import BYTE_CODES, PUNCTUATION, all_bytes, run_hashes, text_groups, word_hashes, word_spans
 from boxstream.llm.toxicity_network import CHAR_RUNS, CHAR_SLOTS, STRIDE, WINDOW, WORD_SLOTS, Network, Vocabulary, sigmoid, sums_by
 
 
@@ -91,8 +91,7 @@ def train(texts: pa.Array, labels: np.ndarray, rounds: int = 4, steps: int = 50,
     takes no part; on those the bias is set so that a score of 0.5 makes the
     fewest mistakes, where a harmless text called toxic counts ten times.
     """
-    data = np.frombuffer(b"".join(t.encode() for t in texts.to_pylist()), np.uint8)
-    offsets = np.cumsum([0, *[len(t.encode()) for t in texts.to_pylist()]])
+    data, offsets = all_bytes(texts)
     vocabulary, windows, owner = _windows(data, offsets)
     toxic = labels[owner] == 1
     network, rng = Network(), np.random.default_rng(11)
@@ -103,8 +102,8 @@ def train(texts: pa.Array, labels: np.ndarray, rounds: int = 4, steps: int = 50,
     done = 0
 
     # A word or letter run of fewer than min_texts texts could only be learned by heart.
-    pairs = np.unique(np.stack([np.repeat(owner, WINDOW), windows.ravel()], 1), axis=0)
-    texts_with = np.bincount(pairs[:, 1], minlength=len(vocabulary.words) + 1)[:-1]
+    places = len(vocabulary.words) + 1
+    texts_with = np.bincount(np.unique((owner[:, None] * places + windows).ravel()) % places, minlength=places)[:-1]
     common_words = np.bincount(vocabulary.words, texts_with, WORD_SLOTS) >= min_texts
     common_runs = np.bincount(vocabulary.runs, np.repeat(texts_with, vocabulary.run_counts), CHAR_SLOTS) >= min_texts
 
