@@ -2,6 +2,11 @@
 
 from __future__ import annotations
 
+import pickle
+from collections.abc import Callable, Iterator
+from typing import Any
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -48,7 +53,7 @@ def drop_rows(df: DataFrame, ids: DataFrame, doc_id: str = "doc_id") -> DataFram
     Only rows that share a slot with a dropped id are shuffled for the exact
     comparison, so wide rows that clearly stay are passed through in place.
     """
-    ids = ids.select(F.col(doc_id).alias("_id")).where("_id IS NOT NULL")
+    ids = cut_lineage(ids.select(F.col(doc_id).alias("_id")).where("_id IS NOT NULL"))
     slotted = df.withColumn("_slot", _slot(F.col(doc_id)))
     slots = _slots_of(ids)
     clear = slotted.join(slots, "_slot", "left_anti").drop("_slot")
@@ -101,4 +106,23 @@ def training_sample(documents: DataFrame, labelled: DataFrame, per_label: int) -
     usable = labelled.where(F.col("label").isNotNull() & F.col("doc_id").isNotNull() & ~held_out())
     chosen = usable.select("doc_id", "label").distinct().withColumn("_n", F.row_number().over(order)).where(F.col("_n") <= per_label)
     texts = documents.select("doc_id", "text").where("text IS NOT NULL")
-    return texts.join(F.broadcast(chosen.drop("_n")), "doc_id").orderBy("doc_id", "label")
+    return texts.join(F.broadcast(chosen.drop("_n")), "doc_id")
+
+
+def fit(sample: DataFrame, train: Callable[[pa.Array, list], Any]) -> Any:
+    """Train a model on a training_sample() in one task and return it; None without any rows.
+
+    `train` gets the texts and labels in order of doc_id, so reruns agree. Only
+    the model reaches the driver.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        full = [b for b in batches if b.num_rows]
+        if full:
+            rows = pa.Table.from_batches(full)
+            model = train(rows.column("text").combine_chunks(), rows.column("label").to_pylist())
+            yield pa.RecordBatch.from_arrays([pa.array([pickle.dumps(model)])], names=["model"])
+
+    ordered = sample.repartition(1).sortWithinPartitions("doc_id", "label")
+    found = ordered.mapInArrow(run, "model binary").collect()
+    return pickle.loads(found[0]["model"]) if found else None

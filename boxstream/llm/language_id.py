@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from boxstream.llm.common import held_out, training_sample
+from boxstream.llm.common import fit, held_out, training_sample
 from boxstream.llm.text_arrays import BYTE_CODES, PUNCTUATION, text_groups
 
 UNKNOWN = "und"
@@ -138,10 +138,9 @@ def identify_languages(documents: DataFrame, per_language: int = 1000) -> DataFr
     no letter gets 'und' and score 0, as does every text if there is nothing to
     learn from. Repeated rows get equal results; other columns are ignored.
     """
-    sample = training_sample(documents, documents.select("doc_id", F.col("lang").alias("label")), per_language).toArrow()
+    model = fit(training_sample(documents, documents.select("doc_id", F.col("lang").alias("label")), per_language), train)
     kind = documents.schema["doc_id"].dataType.simpleString()
-    if not sample.num_rows:
+    if model is None:
         return documents.select("doc_id", held_out().alias("held_out"), F.lit(UNKNOWN).alias("lang_pred"), F.lit(0.0).alias("score"), F.lit(False).alias("accepted"))
-    model = train(sample.column("text").combine_chunks(), sample.column("label").to_pylist())
     predicted = documents.select("doc_id", "text").mapInArrow(_predict(model), f"doc_id {kind}, lang_pred string, score double, accepted boolean")
     return predicted.select("doc_id", held_out().alias("held_out"), "lang_pred", "score", "accepted")

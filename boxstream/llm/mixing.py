@@ -20,7 +20,7 @@ def word_count(text: Column) -> Column:
 def letter_share(text: Column) -> Column:
     """Share of a text's characters that are letters: a plain quality weight from 0.05 to 1."""
     letters = F.length(F.regexp_replace(text, r"\P{L}+", ""))
-    return F.greatest(F.lit(0.05), F.coalesce(letters / F.length(text), F.lit(0.0)))
+    return F.greatest(F.lit(0.05), F.coalesce(F.try_divide(letters, F.length(text)), F.lit(0.0)))
 
 
 def source_targets(sizes: DataFrame, weights: Sequence[float], share: float, max_repeats: int) -> DataFrame:

@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from boxstream.llm.common import held_out, training_sample
+from boxstream.llm.common import fit, held_out, training_sample
 from boxstream.llm.text_arrays import BYTE_CODES, PUNCTUATION, all_bytes, run_hashes, text_groups, word_hashes, word_spans
 from boxstream.llm.toxicity_network import CHAR_RUNS, CHAR_SLOTS, STRIDE, WINDOW, WORD_SLOTS, Network, Vocabulary, sigmoid, sums_by
 
@@ -81,7 +81,7 @@ def score_texts(network: Network, column: pa.Array) -> np.ndarray:
     return out
 
 
-def train(texts: pa.Array, labels: np.ndarray, rounds: int = 4, steps: int = 50, batch: int = 256, min_texts: int = 3) -> Network:
+def train(texts: pa.Array, labels: list[int], rounds: int = 6, steps: int = 50, batch: int = 256, min_texts: int = 3) -> Network | None:
     """Fit a network to labels of whole texts.
 
     A toxic text is mostly harmless, so its windows have no label of their own.
@@ -89,8 +89,11 @@ def train(texts: pa.Array, labels: np.ndarray, rounds: int = 4, steps: int = 50,
     that the network itself finds toxic, at least one per text, and from
     harmless texts' windows, the most suspicious ones above all. Every fifth text
     takes no part; on those the bias is set so that a score of 0.5 makes the
-    fewest mistakes, where a harmless text called toxic counts ten times.
+    fewest mistakes, where a harmless text called toxic counts ten times. Without texts of both labels there is no network.
     """
+    labels = np.array(labels)
+    if len(set(labels)) < 2:
+        return None
     data, offsets = all_bytes(texts)
     vocabulary, windows, owner = _windows(data, offsets)
     toxic = labels[owner] == 1
@@ -164,13 +167,10 @@ def score_toxicity(documents: DataFrame, labels: DataFrame, per_label: int = 150
     columns are ignored.
     """
     labelled = labels.select("doc_id", F.col("toxic").cast("int").alias("label")).where("label IN (0, 1)")
-    sample = training_sample(documents, labelled, per_label).toArrow()
-    truth = np.array(sample.column("label").to_pylist(), int)
+    network = fit(training_sample(documents, labelled, per_label), train)
     kind = documents.schema["doc_id"].dataType.simpleString()
-    if len(set(truth)) < 2:
+    if network is None:
         return documents.select("doc_id", held_out().alias("held_out"), F.lit(0.0).alias("score"), F.lit(0).alias("predicted"))
-    network = train(sample.column("text").combine_chunks(), truth)
-
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             scores = sigmoid(score_texts(network, batch.column("text")).astype(np.float64))
