@@ -7,6 +7,7 @@ from collections.abc import Callable, Iterator
 from typing import Any
 
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -121,7 +122,7 @@ def fit(sample: DataFrame, train: Callable[[pa.Array, list], Any]) -> Any:
         if full:
             rows = pa.Table.from_batches(full)
             model = train(rows.column("text").combine_chunks(), rows.column("label").to_pylist())
-            yield pa.RecordBatch.from_arrays([pa.array([pickle.dumps(model)])], names=["model"])
+            yield pa.RecordBatch.from_arrays([pa.array([cloudpickle.dumps(model)])], names=["model"])
 
     ordered = sample.repartition(1).sortWithinPartitions("doc_id", "label")
     found = ordered.mapInArrow(run, "model binary").collect()
