@@ -32,7 +32,7 @@ def split_lines(col: Column) -> Column:
     empty text has no lines, and empty lines inside the text are kept.
     """
     parts = F.split(col, LINE_BREAK, -1)
-    ends_with_break = col.rlike(r"[\r\n]$")
+    ends_with_break = col.rlike(r"[\r\n]\z")
     return (
         F.when(col.isNull(), F.lit(None))
         .when(col == "", F.array().cast("array<string>"))
@@ -48,5 +48,5 @@ def split_payload_lines(col: Column) -> Column:
     with a line terminator produces; a trailing break still adds no line.
     """
     parts = F.split(col, LINE_BREAK, -1)
-    ends_with_break = col.rlike(r"[\r\n]$")
+    ends_with_break = col.rlike(r"[\r\n]\z")
     return F.when(ends_with_break, F.slice(parts, 1, F.size(parts) - 1)).otherwise(parts)

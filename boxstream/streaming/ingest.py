@@ -33,7 +33,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from boxstream.functions.keys import device_key
 from boxstream.functions.text import split_payload_lines
-from boxstream.operators.devices import ARRIVAL_ORDER, ROW_ORDER, latest_per_key, merge_device_table
+from boxstream.operators.devices import ARRIVAL_ORDER, ROW_ORDER, latest_per_key
 from boxstream.operators.events import REJECT_STATUSES, RECORD_ID, classify_events, topic_records
 from boxstream.schema import STORED_FIELDS
 
@@ -233,29 +233,41 @@ def _latest_snapshot(spark: SparkSession, layout: IngestLayout) -> tuple[str, in
     return best
 
 
-def read_device_table(spark: SparkSession, root: str, initial: DataFrame | None = None) -> DataFrame:
-    """The device table: the newest complete snapshot (or `initial`) merged with later logged changes."""
+def _table_rows(spark: SparkSession, root: str, initial: DataFrame | None) -> DataFrame:
+    """The device table's rows with the order columns of the event that wrote each, and from_event.
+
+    Events of a snapshot and later changes compete by arrival order, so it makes
+    no difference when a snapshot was taken. Only rows of the initial table
+    (from_event 0) give way to every event.
+    """
     layout = IngestLayout(root)
+    columns = ["row_key", *STORED_FIELDS, *ARRIVAL_ORDER, "from_event"]
     snap = _latest_snapshot(spark, layout)
+    upto, parts = -1, []
     if snap is not None:
-        base, upto = spark.read.parquet(snap[0]), snap[1]
-    else:
-        base, upto = initial, -1
-    batches = logged_batches(spark, layout).where(F.col("batch_id") > upto).select("batch_id")
+        upto = snap[1]
+        parts.append(spark.read.parquet(snap[0]))
+    elif initial is not None:
+        missing = {c: F.lit(None).cast("int") for c in ARRIVAL_ORDER if c not in initial.columns}
+        parts.append(initial.withColumns({**missing, "from_event": F.lit(0)}))
     if path_exists(spark, layout.changes):
+        done = logged_batches(spark, layout).where(F.col("batch_id") > upto).select("batch_id")
         changes = spark.read.parquet(layout.changes).where(F.col("batch_id") > upto)
-        changes = changes.join(batches, "batch_id", "left_semi").drop("batch_id")
-    else:
-        changes = None
-    if base is None and changes is None:
+        parts.append(changes.join(done, "batch_id", "left_semi").withColumn("from_event", F.lit(1)))
+    if not parts:
         from boxstream.schema import device_table_schema
 
-        return spark.createDataFrame([], device_table_schema())
-    if changes is None:
-        return base.select("row_key", *STORED_FIELDS, *ROW_ORDER)
-    if base is None:
-        return latest_per_key(changes, order=ARRIVAL_ORDER).select("row_key", *STORED_FIELDS, *ROW_ORDER)
-    return merge_device_table(base, changes)
+        empty = spark.createDataFrame([], device_table_schema())
+        return empty.withColumns({c: F.lit(0) for c in columns if c not in empty.columns})
+    rows = parts[0].select(columns)
+    for part in parts[1:]:
+        rows = rows.unionByName(part.select(columns))
+    return latest_per_key(rows, order=["from_event", *ARRIVAL_ORDER])
+
+
+def read_device_table(spark: SparkSession, root: str, initial: DataFrame | None = None) -> DataFrame:
+    """The device table: the newest complete snapshot (or `initial`) merged with later logged changes."""
+    return _table_rows(spark, root, initial).select("row_key", *STORED_FIELDS, *ROW_ORDER)
 
 
 def compact(spark: SparkSession, root: str, initial: DataFrame | None = None) -> str | None:
@@ -273,5 +285,5 @@ def compact(spark: SparkSession, root: str, initial: DataFrame | None = None) ->
     current = _latest_snapshot(spark, layout)
     if current is not None and current[1] == int(last):
         return target
-    read_device_table(spark, root, initial).write.mode("overwrite").parquet(target)
+    _table_rows(spark, root, initial).write.mode("overwrite").parquet(target)
     return target

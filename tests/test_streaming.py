@@ -101,3 +101,28 @@ def test_stamps_and_batch_sql(spark, small):
     result = streams.sql_over_batch(spark, small, "SELECT count(*) AS n FROM batch_events WHERE status = 'ok'").collect()
     assert result[0].n == spark.createDataFrame([], "a int").count() + \
         __import__("boxstream.plans.topic", fromlist=["device_count"]).device_count(spark, small).first().events
+
+
+def test_compaction_between_batches_keeps_the_winner(spark, small):
+    """Later records arrive first, so the second batch holds older events of the same devices."""
+    messages = I.stamped_records(read_table(spark, small, "device_messages")).cache()
+    middle = messages.selectExpr("percentile(unix_micros(timestamp), 0.5) AS m").first()["m"]
+    late = F.unix_micros("timestamp") > middle
+    state = devices.device_state(spark, small)
+    tables = []
+    for compacted in (False, True):
+        root = new_work_dir(spark, "ingest")
+        layout = I.IngestLayout(root)
+        I.process_batch(messages.where(late), 0, layout)
+        if compacted:
+            I.compact(spark, root, state)
+        I.process_batch(messages.where(~late), 1, layout)
+        tables.append(_sorted(I.read_device_table(spark, root, state)))
+    assert tables[0] == tables[1]
+    assert tables[0] == _sorted(I.read_device_table(spark, _one_batch(spark, messages), state))
+
+
+def _one_batch(spark, messages):
+    root = new_work_dir(spark, "ingest")
+    I.process_batch(messages, 0, I.IngestLayout(root))
+    return root
