@@ -42,8 +42,10 @@ EVENT_ID: list[str] = RECORD_ID + ["element"]
 
 # A payload that starts, after white space, with '[' may be an array of events.
 ARRAY_PATTERN = r"^\s*\["
-# Empty or only white space.
-BLANK_PATTERN = r"^\s*$"
+# Empty or only white space, that of Unicode included.
+BLANK_PATTERN = r"(?U)^\s*\z"
+# Accept only what the JSON standard allows.
+_STRICT = "'allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false'"
 
 
 def topic_records(messages: DataFrame) -> DataFrame:
@@ -70,14 +72,23 @@ def distinct_records(records: DataFrame) -> DataFrame:
     return records.distinct()
 
 
-def array_items(text: Column) -> Column:
-    """The events a payload holds, as JSON texts.
+def _items_sql(text: str) -> str:
+    """SQL form of the events a payload holds, as an array of JSON texts.
 
-    A payload whose text starts (after white space) with '[' and parses as a
-    JSON array gives its elements; any other payload is a single event.
+    A payload whose text starts (after white space) with '[' and is a JSON
+    array gives its elements; any other payload is a single event. The text is
+    parsed as a member of an object with a last member of its own, since the
+    parser ignores what follows a complete value. Strings lose their quotes in
+    an array<string>, so their JSON text is taken from the variant form.
     """
-    elements = F.when(text.rlike(ARRAY_PATTERN), F.from_json(text, "array<string>"))
-    return F.coalesce(elements, F.array(text))
+    wrapped = f"""concat('{{"e":', {text}, ',"v":', {text}, ',"_end":1}}')"""
+    parsed = f"from_json({wrapped}, 'e array<string>, v array<variant>, _end int', map({_STRICT}))"
+    element = (
+        "CASE WHEN t IS NULL THEN 'null' WHEN schema_of_variant(get(p.v, i)) = 'STRING' "
+        "THEN to_json(get(p.v, i)) ELSE t END"
+    )
+    elements = f"transform(array({parsed}), p -> CASE WHEN p._end = 1 THEN transform(p.e, (t, i) -> {element}) END)[0]"
+    return f"coalesce(CASE WHEN {text} RLIKE {_sql_str(ARRAY_PATTERN)} THEN {elements} END, array({text}))"
 
 
 def split_payloads(records: DataFrame, text: str = "value") -> DataFrame:
@@ -86,22 +97,45 @@ def split_payloads(records: DataFrame, text: str = "value") -> DataFrame:
     The event's text replaces the payload in column `text`.
     """
     others = [c for c in records.columns if c != text]
-    return records.select(*others, F.posexplode(array_items(F.col(text))).alias("element", text))
+    return records.select(*others, F.posexplode(F.expr(_items_sql(_quoted(text)))).alias("element", text))
 
 
 def _sql_str(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
+def _quoted(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
+def _parse_sql(event: str) -> str:
+    """SQL form of one strict parse of an event text.
+
+    The event is the only element of `e` and `_end` is 1 exactly when the text is one JSON object.
+    """
+    wrapped = f"""concat('{{"e":[', {event}, '],"_end":1}}')"""
+    options = f"map('mode', 'PERMISSIVE', 'columnNameOfCorruptRecord', '{CORRUPT_COLUMN}', {_STRICT})"
+    return f"from_json({wrapped}, {_sql_str(PARSE_SCHEMA.json())}, {options})"
+
+
+def _last_names_sql(event: str) -> str:
+    """SQL form of an object's text with only the last of repeated names."""
+    entries = f"map_entries(from_json({event}, 'map<string,variant>', map({_STRICT})))"
+    last = "filter(m, (x, i) -> NOT exists(slice(m, i + 2, size(m)), y -> y.key = x.key))"
+    # Each member is written as an object of its own, whose braces are cut off.
+    members = f"transform({last}, x -> regexp_extract(to_json(map(x.key, x.value)), '(?s)^.(.*).$', 1))"
+    return f"""transform(array({entries}), m -> concat('{{', array_join({members}, ','), '}}'))[0]"""
+
+
 def _status_sql(event: str, parsed: str, required: Iterable[str]) -> str:
-    """SQL form of the status rules for an event text and its parsed struct."""
-    missing = " OR ".join(f"{parsed}.`{n}` IS NULL" for n in required if n not in KEY_FIELDS) or "false"
+    """SQL form of the status rules for an event text and its parse."""
+    found = f"get({parsed}.e, 0)"
+    missing = " OR ".join(f"{found}.`{n}` IS NULL" for n in required if n not in KEY_FIELDS) or "false"
     return (
         f"CASE WHEN {event} RLIKE {_sql_str(BLANK_PATTERN)} THEN 'blank' "
-        f"WHEN {event} IS NULL OR ({parsed}.{CORRUPT_COLUMN} IS NOT NULL AND json_object_keys({event}) IS NULL) "
-        f"THEN 'malformed' "
+        f"WHEN NOT coalesce({parsed}._end = 1 AND size({parsed}.e) = 1 AND {found} IS NOT NULL, false) THEN 'malformed' "
         f"WHEN {parsed}.{CORRUPT_COLUMN} IS NOT NULL THEN 'type_mismatch' "
-        f"WHEN {parsed}.`{KEY_FIELDS[0]}` IS NULL OR {parsed}.`{KEY_FIELDS[1]}` IS NULL THEN 'missing_key' "
+        f"WHEN {found}.`{KEY_FIELDS[0]}` IS NULL OR {found}.`{KEY_FIELDS[1]}` IS NULL THEN 'missing_key' "
         f"WHEN {missing} THEN 'missing_field' ELSE 'ok' END"
     )
 
@@ -121,26 +155,28 @@ def classify_events(
     default; the key fields uuid and androidId are always required.
 
     Parse and status run inside the generator that splits arrays: the JSON
-    is parsed once per event (a first transform), the status is computed
-    from the parsed struct (a second one), and filters on the status see a
-    plain generated column. Written as projections instead, the optimizer
+    is parsed once per event (a first transform), again only where a name is
+    repeated and a type is wrong (a second one), the status is computed from
+    the parsed struct (a third one), and filters on the status see a plain
+    generated column. Written as projections instead, the optimizer
     would copy the parse into each filter and expand the 65-field status
     test through every column alias. The expressions are written as SQL text
     so the whole step is analysed in two rounds, not one per column.
     """
     others = [c for c in records.columns if c != text]
-    col = "`" + text.replace("`", "``") + "`"
-    items = (
-        f"coalesce(CASE WHEN {col} RLIKE {_sql_str(ARRAY_PATTERN)} "
-        f"THEN from_json({col}, 'array<string>') END, array({col}))"
+    parsed = f"transform({_items_sql(_quoted(text))}, t -> named_struct('event', t, 'parsed', {_parse_sql('t')}))"
+    # A field of the wrong type may be one that a later field of the same name replaces.
+    names = "json_object_keys(x.event)"
+    settled = (
+        f"transform({parsed}, x -> CASE WHEN x.parsed.{CORRUPT_COLUMN} IS NOT NULL AND x.parsed._end = 1 "
+        f"AND size({names}) > size(array_distinct({names})) "
+        f"THEN named_struct('event', x.event, 'parsed', coalesce({_parse_sql(_last_names_sql('x.event'))}, x.parsed)) ELSE x END)"
     )
-    options = f"map('mode', 'PERMISSIVE', 'columnNameOfCorruptRecord', '{CORRUPT_COLUMN}')"
-    parsed = f"transform({items}, t -> named_struct('event', t, 'parsed', from_json(t, {_sql_str(PARSE_SCHEMA.json())}, {options})))"
     with_status = (
-        f"transform({parsed}, x -> named_struct('event', x.event, 'parsed', x.parsed, "
+        f"transform({settled}, x -> named_struct('event', x.event, 'parsed', get(x.parsed.e, 0), "
         f"'status', {_status_sql('x.event', 'x.parsed', required)}))"
     )
-    quoted_others = ["`" + c.replace("`", "``") + "`" for c in others]
+    quoted_others = [_quoted(c) for c in others]
     exploded = records.selectExpr(*quoted_others, f"posexplode({with_status}) AS (element, _item)")
     return exploded.selectExpr(
         *quoted_others,
@@ -159,8 +195,3 @@ def accepted_events(classified: DataFrame) -> DataFrame:
 def topic_events(messages: DataFrame, required: Sequence[str] = STORED_FIELDS) -> DataFrame:
     """Classified events of topic records, with order columns record_topic, partition, offset, element, timestamp."""
     return classify_events(topic_records(messages), required=required)
-
-
-def distinct_events(events: DataFrame, keys: Sequence[str] = EVENT_ID) -> DataFrame:
-    """One row per event: copies of a record give the same events at the same positions."""
-    return events.dropDuplicates(list(keys))

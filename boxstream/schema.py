@@ -57,10 +57,13 @@ EVENT_SCHEMA = T.StructType(
     [T.StructField(name, _SPARK_TYPES[kind], True) for name, kind in EVENT_FIELDS]
 )
 
-# Schema handed to from_json: the event plus a column for corrupt input.
-PARSE_SCHEMA = T.StructType(
-    EVENT_SCHEMA.fields + [T.StructField(CORRUPT_COLUMN, T.StringType(), True)]
-)
+# Schema handed to from_json: the event as the element of an array, a mark that
+# follows it, and a column for corrupt input.
+PARSE_SCHEMA = T.StructType([
+    T.StructField("e", T.ArrayType(EVENT_SCHEMA), True),
+    T.StructField("_end", T.IntegerType(), True),
+    T.StructField(CORRUPT_COLUMN, T.StringType(), True),
+])
 
 # Topic records in the shape Spark's Kafka source produces.
 TOPIC_RECORD_SCHEMA = T.StructType([

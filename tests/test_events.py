@@ -1,13 +1,14 @@
 """Topic events: statuses, parsing, projections and counts against the pure-Python model."""
 
+import json
 from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
-from boxstream.operators.events import STATUSES
+from boxstream.operators.events import STATUSES, classify_events, split_payloads
 from boxstream.plans import topic
-from boxstream.schema import EVENT_FIELD_NAMES, KEY_FIELDS, STORED_FIELDS
+from boxstream.schema import EVENT_FIELDS, EVENT_FIELD_NAMES, KEY_FIELDS, STORED_FIELDS
 from tests import model
 
 
@@ -64,7 +65,6 @@ def test_project_events(spark, folder, raw):
 
 
 def test_reject_lines(spark, folder, raw):
-    import json
     rows = topic.reject_lines(spark, folder).collect()
     got = {(r.partition, r.offset, r.element): (r.reason, r.value) for r in rows}
     evs = [e for e in model.events(raw) if e["status"] not in ("ok", "blank")]
@@ -128,8 +128,9 @@ def test_duplicate_payloads(spark, folder, raw):
 
 def test_parse_runs_once_and_stays_in_jvm(spark, small):
     plan = topic.accepted(spark, small)._jdf.queryExecution().executedPlan().toString()
-    # One parse splits arrays, one parses the event: neither is copied into a filter.
-    assert plan.count("from_json(") == 2
+    # One parse splits arrays, one parses the event, and two settle repeated names
+    # in events with a wrong type: none is copied into a filter.
+    assert plan.count("from_json(") == 4
     assert plan.count("Generate ") == 1
     assert "PythonUDF" not in plan and "ArrowEvalPython" not in plan and "BatchEvalPython" not in plan
 
@@ -138,7 +139,6 @@ def test_statuses_of_made_up_events(spark):
     # Made-up payloads covering each status and the JSON corner cases.
     full = {n: ("x" if t == "string" else 1 if t == "bigint" else True) for n, t in
             [(n, __import__("boxstream.schema", fromlist=["FIELD_TYPES"]).FIELD_TYPES[n]) for n in EVENT_FIELD_NAMES]}
-    import json
     ok = json.dumps(full)
     no_city = json.dumps({k: v for k, v in full.items() if k != "city"})
     bad_cid = json.dumps({**full, "cid": "n/a"})
@@ -150,7 +150,6 @@ def test_statuses_of_made_up_events(spark):
     rows = [(i, t) for i, t in enumerate([ok, "", "   ", ok[:40], no_city, bad_cid, big_cid, no_uuid, upper, twice, arr,
                                           "null", "[1, 2", "  " + ok + "\n"])]
     df = spark.createDataFrame(rows, "offset bigint, value string")
-    from boxstream.operators.events import classify_events
     got = {(r.offset, r.element): r.status for r in classify_events(df).collect()}
     assert got == {
         (0, 0): "ok", (1, 0): "blank", (2, 0): "blank", (3, 0): "malformed", (4, 0): "missing_field",
@@ -158,3 +157,31 @@ def test_statuses_of_made_up_events(spark):
         (9, 0): "missing_field", (10, 0): "ok", (10, 1): "malformed", (11, 0): "malformed", (12, 0): "malformed",
         (13, 0): "ok",
     }
+
+
+def test_strict_json_of_made_up_events(spark):
+    # Made-up payloads that a lax parser would accept, or read differently.
+    full = {n: {"string": "x", "bigint": 1, "boolean": True}[t] for n, t in EVENT_FIELDS}
+    ok = json.dumps(full)
+    cases = {
+        ok + " xyz": ["malformed"],
+        ok + ok: ["malformed"],
+        ok + "," + ok: ["malformed"],
+        f"[{ok}] xyz": ["malformed"],
+        "{'uuid':'a'}": ["malformed"],
+        ok.replace('"city": "x"', '"city": NaN'): ["malformed"],
+        ok.replace('"city": "x"', '"city": "a\tb"'): ["malformed"],
+        "\u3000\u00a0 ": ["blank"],
+        ok[:-1] + ', "cid": "n/a", "cid": 5}': ["ok"],
+        ok[:-1] + ', "cid": "n/a"}': ["type_mismatch"],
+        json.dumps([ok, None, full, "", 7]): ["malformed", "malformed", "ok", "malformed", "malformed"],
+        "[]": [],
+    }
+    df = spark.createDataFrame(list(enumerate(cases)), "offset bigint, value string")
+    rows = sorted(classify_events(df).collect(), key=lambda r: (r.offset, r.element))
+    got = {text: [r.status for r in rows if r.offset == i] for i, text in enumerate(cases)}
+    assert got == cases
+    cids = {r.offset: r.cid for r in rows}
+    assert (cids[8], cids[9]) == (5, None)
+    split = {r.element: r.value for r in split_payloads(df.where("offset = 10")).collect()}
+    assert [json.loads(split[i]) for i in range(5)] == [ok, None, full, "", 7]
