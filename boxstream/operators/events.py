@@ -40,6 +40,9 @@ RECORD_ID: list[str] = ["record_topic", "partition", "offset"]
 # Columns that identify one event: a record, then the element within it.
 EVENT_ID: list[str] = RECORD_ID + ["element"]
 
+# Slots that record positions are hashed into when copies are looked for.
+POSITION_SLOTS = 1 << 20
+
 # A payload that starts, after white space, with '[' may be an array of events.
 ARRAY_PATTERN = r"^\s*\["
 # Empty or only white space, that of Unicode included.
@@ -66,10 +69,17 @@ def topic_records(messages: DataFrame) -> DataFrame:
 def distinct_records(records: DataFrame) -> DataFrame:
     """One row per record: rows repeating a record's position are copies, equal in every column.
 
-    A plain distinct runs as a hash aggregation on all columns, which is
-    cheaper than keeping the first row per position (a sort aggregation).
+    Payloads are not shuffled to find copies. Positions are counted from their
+    own narrow columns, and those that occur more than once mark slots of a
+    hash of fixed size, which bounds the broadcast. Rows in unmarked slots pass
+    as they are; only the others go through a distinct.
     """
-    return records.distinct()
+    slot = F.pmod(F.xxhash64(*RECORD_ID), F.lit(POSITION_SLOTS))
+    repeated = records.groupBy(*RECORD_ID).agg(F.count("*").alias("_n")).where("_n > 1")
+    slots = F.broadcast(repeated.select(slot.alias("_slot")).distinct())
+    slotted = records.withColumn("_slot", slot)
+    once = slotted.join(slots, "_slot", "left_anti").drop("_slot")
+    return once.unionByName(slotted.join(slots, "_slot", "left_semi").drop("_slot").distinct())
 
 
 def _items_sql(text: str) -> str:

@@ -48,7 +48,7 @@ def _line_kinds(line: str | None) -> list[dict] | None:
         return None
     try:
         doc = json.loads(line, parse_constant=_reject_constant)
-    except ValueError:
+    except (ValueError, RecursionError):
         return None
     objects = [doc] if isinstance(doc, dict) else doc if isinstance(doc, list) else []
     if not all(isinstance(o, dict) for o in objects):

@@ -35,9 +35,15 @@ _GUNZIP = T.StructType([
     T.StructField("error", T.StringType()),
 ])
 
+# Bytes of compressed data that are read at a time.
+_PIECE = 1 << 16
+
 
 def _gunzip_one(path: str, blob: bytes | None) -> tuple[bytes | None, str | None]:
-    """Decompress gzip data, all members. On an error keep only the complete lines read before it."""
+    """Decompress gzip data, all members, with zero bytes allowed after each.
+
+    On an error keep only the complete lines read before it.
+    """
     if blob is None:
         return None, None
     out = bytearray()
@@ -45,11 +51,20 @@ def _gunzip_one(path: str, blob: bytes | None) -> tuple[bytes | None, str | None
     try:
         while data:
             d = zlib.decompressobj(wbits=16 + zlib.MAX_WBITS)
-            out += d.decompress(data)
+            at = 0
+            while at < len(data) and not d.eof:
+                before, piece = d.copy(), data[at : at + _PIECE]
+                try:
+                    out += d.decompress(piece)
+                except zlib.error:
+                    # A piece with an error gives no output; byte by byte, all that comes before the error does.
+                    for i in range(len(piece)):
+                        out += before.decompress(piece[i : i + 1])
+                    raise
+                at += _PIECE
             if not d.eof:
                 raise EOFError("compressed file ended before the end-of-stream marker was reached")
-            out += d.flush()
-            data = d.unused_data
+            data = (d.unused_data + data[at:]).lstrip(b"\0")
         return bytes(out), None
     except (zlib.error, EOFError) as err:
         message = f"{type(err).__name__}: {err}"

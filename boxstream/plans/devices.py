@@ -19,8 +19,10 @@ from boxstream.operators.devices import (
 from boxstream.operators.events import EVENT_ID, accepted_events, topic_events
 from boxstream.plans.topic import OFFSETS, accepted, messages
 from boxstream.schema import KEY_FIELDS, STORED_FIELDS
+from boxstream.session import new_work_dir
+from boxstream.sinks.tables import write_table
 from boxstream.sources.tables import read_table
-from boxstream.sources.topic import after_committed
+from boxstream.sources.topic import advance_positions, after_committed
 
 STATE = "device_state"
 
@@ -72,15 +74,15 @@ def recent_versions_per_device(spark: SparkSession, folder: str, versions: int =
 
 
 def upsert_devices(spark: SparkSession, folder: str) -> DataFrame:
-    """device_state merged with the accepted events of the topic, in field-row form."""
+    """Write device_state merged with the accepted events of the topic as a new table; its field rows."""
     merged = merge_device_table(device_state(spark, folder), accepted(spark, folder))
-    return table_rows(merged)
+    return table_rows(write_table(merged, new_work_dir(spark, "devices")))
 
 
 def upsert_devices_relaxed(spark: SparkSession, folder: str) -> DataFrame:
     """The merge when only the key fields are required: a missing value replaces the old one with null."""
     merged = merge_device_table(device_state(spark, folder), accepted(spark, folder, required=KEY_FIELDS))
-    return table_rows(merged)
+    return table_rows(write_table(merged, new_work_dir(spark, "devices")))
 
 
 def upsert_effects(spark: SparkSession, folder: str) -> DataFrame:
@@ -89,10 +91,25 @@ def upsert_effects(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def upsert_after_committed_offsets(spark: SparkSession, folder: str, group_id: str = "device-ingest") -> DataFrame:
-    """device_state merged with only the records past the group's stored positions."""
-    recs = after_committed(messages(spark, folder), read_table(spark, folder, OFFSETS), group_id)
-    events = accepted_events(topic_events(recs))
-    return table_rows(merge_device_table(device_state(spark, folder), events))
+    """Merge only the records past the group's stored positions into device_state.
+
+    See apply_new_records; the new table and positions go to a fresh folder.
+    """
+    out = new_work_dir(spark, "devices")
+    positions = read_table(spark, folder, OFFSETS)
+    return table_rows(apply_new_records(device_state(spark, folder), messages(spark, folder), positions, group_id, out))
+
+
+def apply_new_records(state: DataFrame, records: DataFrame, positions: DataFrame, group_id: str, out: str) -> DataFrame:
+    """Write the merged device table to out/table, then the group's new positions to out/positions.
+
+    A run that stops in between has stored no positions, so the next one reads
+    the same records again, which gives the same table.
+    """
+    new = after_committed(records, positions, group_id)
+    table = write_table(merge_device_table(state, accepted_events(topic_events(new))), f"{out}/table")
+    write_table(advance_positions(positions, new, group_id), f"{out}/positions")
+    return table
 
 
 def encode_columns(spark: SparkSession, folder: str) -> DataFrame:

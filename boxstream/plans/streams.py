@@ -16,6 +16,7 @@ from boxstream.plans.devices import device_state, table_rows
 from boxstream.plans.logs import DEVICE_TOPIC
 from boxstream.schema import LOG_FILE_SCHEMA, STORED_FIELDS
 from boxstream.session import new_work_dir
+from boxstream.sinks.tables import write_table
 from boxstream.sources.tables import stream_table, stream_topic_table
 from boxstream.sources.topic import decode_records, subscribed
 from boxstream.streaming.batch_sql import start_sql_over_batches
@@ -44,9 +45,10 @@ def ingest_device_events(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def ingest_device_cells(spark: SparkSession, folder: str) -> DataFrame:
-    """Stream the topic into the device table and export it as 65 cells per row key."""
+    """Stream the topic into the device table and store it as 65 cells per row key."""
     root = run_ingest(spark, folder)
-    return to_cells(read_device_table(spark, root, device_state(spark, folder)), STORED_FIELDS)
+    cells = to_cells(read_device_table(spark, root, device_state(spark, folder)), STORED_FIELDS)
+    return write_table(cells, f"{root}/cells")
 
 
 def archive_raw(spark: SparkSession, folder: str) -> DataFrame:

@@ -15,6 +15,7 @@ from boxstream.operators.events import (
     EVENT_ID,
     REJECT_STATUSES,
     accepted_events,
+    classify_events,
     distinct_records,
     split_payloads,
     topic_events,
@@ -22,6 +23,8 @@ from boxstream.operators.events import (
 )
 from boxstream.functions.keys import device_key
 from boxstream.schema import EVENT_FIELD_NAMES, KEY_FIELDS, STORED_FIELDS
+from boxstream.session import new_work_dir
+from boxstream.sinks.tables import write_table
 from boxstream.sources.tables import read_table
 from boxstream.sources.topic import after_committed, decode_records
 
@@ -79,8 +82,7 @@ def validation_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 def parse_events(spark: SparkSession, folder: str) -> DataFrame:
     """Every non-blank event as 68 rows, one per declared field, with its parsed value as text."""
-    events = classified(spark, folder).where(F.col("status") != "blank")
-    events = events.distinct()
+    events = classify_events(distinct_records(topic_records(messages(spark, folder)))).where(F.col("status") != "blank")
     malformed = F.col("status") == "malformed"
     typed = events.select(
         "partition", "offset", "element", "timestamp",
@@ -92,7 +94,7 @@ def parse_events(spark: SparkSession, folder: str) -> DataFrame:
 
 def project_events(spark: SparkSession, folder: str) -> DataFrame:
     """The 65 stored fields of every accepted event, one row per field."""
-    events = accepted(spark, folder).distinct()
+    events = accepted_events(classify_events(distinct_records(topic_records(messages(spark, folder)))))
     return field_rows(events, ["partition", "offset", "element", "timestamp"], STORED_FIELDS)
 
 
@@ -107,10 +109,14 @@ def device_key_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def reject_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Every event that cannot enter the device table, with its text and the reason."""
+    """Every event that cannot enter the device table, with its text and the reason.
+
+    The rejects are written to a table of their own, which is read back.
+    """
     events = classified(spark, folder).where(F.col("status").isin(*REJECT_STATUSES))
     narrow = events.select(*EVENT_ID, "timestamp", F.col("event").alias("value"), F.col("status").alias("reason"))
-    return narrow.distinct().select("partition", "offset", "element", "timestamp", "value", "reason")
+    rejects = narrow.distinct().select("partition", "offset", "element", "timestamp", "value", "reason")
+    return write_table(rejects, new_work_dir(spark, "rejects"))
 
 
 def key_collisions(spark: SparkSession, folder: str) -> DataFrame:

@@ -68,6 +68,20 @@ def after_committed(records: DataFrame, positions: DataFrame, group_id: str) ->
     return records.join(mine, cond, "inner").drop("_topic", "_partition", "committed_offset")
 
 
+def advance_positions(positions: DataFrame, records: DataFrame, group_id: str) -> DataFrame:
+    """The positions table after the group has processed `records`: one past the last offset of each partition.
+
+    Partitions without new records and other groups keep their positions.
+    """
+    read = records.groupBy("topic", "partition").agg((F.max("offset") + 1).alias("_next"))
+    moved = (F.col("group_id") == group_id) & F.col("_next").isNotNull()
+    new = {
+        "committed_offset": F.when(moved, F.col("_next")).otherwise(F.col("committed_offset")),
+        "committed_at": F.when(moved, F.current_timestamp()).otherwise(F.col("committed_at")),
+    }
+    return positions.distinct().join(read, ["topic", "partition"], "left").withColumns(new).select(positions.columns)
+
+
 def kafka_offsets_option(positions: DataFrame, group_id: str) -> str:
     """The startingOffsets JSON for Spark's Kafka source from a group's stored positions.
 

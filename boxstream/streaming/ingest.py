@@ -34,7 +34,7 @@ from pyspark.sql.streaming import StreamingQuery
 from boxstream.functions.keys import device_key
 from boxstream.functions.text import split_payload_lines
 from boxstream.operators.devices import ARRIVAL_ORDER, ROW_ORDER, latest_per_key
-from boxstream.operators.events import REJECT_STATUSES, RECORD_ID, classify_events, topic_records
+from boxstream.operators.events import REJECT_STATUSES, RECORD_ID, classify_events, distinct_records, topic_records
 from boxstream.schema import STORED_FIELDS
 
 DEFAULT_INTERVAL = "60 seconds"
@@ -150,13 +150,14 @@ def process_batch(
 ) -> None:
     """Write one micro-batch to every sink, or nothing when it is empty.
 
-    Copies of a record inside the batch are dropped first; the deduplicated
-    batch is persisted so the sinks share one read of the source.
+    The batch is persisted so the sinks share one read of the source; copies
+    of a record inside the batch are dropped.
     """
-    records = batch.distinct().persist(StorageLevel.MEMORY_AND_DISK)
+    held = batch.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        if records.isEmpty():
+        if held.isEmpty():
             return
+        records = distinct_records(held)
         events = None
         for step in steps:
             if step == "archive":
@@ -169,7 +170,7 @@ def process_batch(
             else:
                 raise ValueError(f"unknown ingest step {step!r}")
     finally:
-        records.unpersist()
+        held.unpersist()
 
 
 def start_ingest(

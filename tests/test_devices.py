@@ -7,6 +7,9 @@ from boxstream.operators.cells import encoded_rows, to_cells
 from boxstream.operators.devices import merge_device_table
 from boxstream.plans import devices, topic
 from boxstream.schema import KEY_FIELDS, STORED_FIELDS
+from boxstream.session import new_work_dir
+from boxstream.sources.tables import read_table
+from boxstream.sources.topic import after_committed
 from tests import model
 
 
@@ -95,6 +98,18 @@ def test_upsert_effects(spark, folder, state, accepted):
     assert _rows(devices.upsert_effects(spark, folder)) == sorted(want)
 
 
+def test_positions_are_stored_after_the_table(spark, small):
+    state, records = devices.device_state(spark, small), topic.messages(spark, small)
+    positions = read_table(spark, small, topic.OFFSETS)
+    out = new_work_dir(spark, "positions-test")
+    table = devices.apply_new_records(state, records, positions, "device-ingest", out)
+    stored = spark.read.parquet(f"{out}/positions")
+    # With the stored positions nothing is left to read, and the table stays as it is.
+    again = devices.apply_new_records(table, records, stored, "device-ingest", f"{out}/again")
+    assert again.exceptAll(table).isEmpty() and table.exceptAll(again).isEmpty()
+    assert after_committed(records, stored, "device-ingest").isEmpty()
+
+
 def test_upsert_after_committed_offsets(spark, folder, state, raw):
     offsets = devices.read_table(spark, folder, "consumer_offsets").where("group_id = 'device-ingest'").collect()
     start = {(o.topic, o.partition): o.committed_offset for o in offsets}
@@ -159,5 +174,6 @@ def test_latest_plan_trims_before_shuffle(spark, small):
     below_exchange = plan.split("Exchange hashpartitioning", 1)[1]
     assert "WindowGroupLimit" in below_exchange and "Partial" in below_exchange
     assert "Python" not in plan
-    merged = devices.upsert_devices(spark, small)._jdf.queryExecution().executedPlan().toString()
+    merge = merge_device_table(devices.device_state(spark, small), topic.accepted(spark, small))
+    merged = merge._jdf.queryExecution().executedPlan().toString()
     assert merged.count("Exchange hashpartitioning") == 1

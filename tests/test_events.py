@@ -6,7 +6,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from boxstream.operators.events import STATUSES, classify_events, split_payloads
+from boxstream.operators.events import STATUSES, classify_events, distinct_records, split_payloads, topic_records
 from boxstream.plans import topic
 from boxstream.schema import EVENT_FIELDS, EVENT_FIELD_NAMES, KEY_FIELDS, STORED_FIELDS
 from tests import model
@@ -185,3 +185,18 @@ def test_strict_json_of_made_up_events(spark):
     assert (cids[8], cids[9]) == (5, None)
     split = {r.element: r.value for r in split_payloads(df.where("offset = 10")).collect()}
     assert [json.loads(split[i]) for i in range(5)] == [ok, None, full, "", 7]
+
+
+def test_copies_are_found_without_shuffling_payloads(spark, small):
+    records = topic_records(topic.messages(spark, small))
+    plan = distinct_records(records)._jdf.queryExecution().optimizedPlan().toString()
+    # Only the rows that may be copies are grouped with their payload.
+    assert len([line for line in plan.splitlines() if "Aggregate [" in line and "value#" in line]) == 1
+    assert plan.count("Join LeftAnti") == plan.count("Join LeftSemi") == 1
+
+
+def test_copies_of_made_up_records(spark):
+    # Made-up records: a copy, and equal payloads at other positions.
+    rows = [("t", 0, 1, "a"), ("t", 0, 1, "a"), ("t", 0, 2, "a"), ("u", 0, 1, "a")]
+    records = spark.createDataFrame(rows, "record_topic string, partition int, offset long, value string")
+    assert sorted(map(tuple, distinct_records(records).collect())) == sorted(set(rows))

@@ -51,6 +51,23 @@ def test_scan_edge_cases(spark):
     assert log_lines(_files(spark, TREE), skip_unreadable=False).count() == 11
 
 
+def test_damaged_and_padded_gzip(spark):
+    # Made-up files: one with a wrong checksum, one with zero bytes after each of two members.
+    whole = gzip.compress(b"one\ntwo\n" * 40_000)
+    wrong = whole[:-8] + b"\1\2\3\4" + whole[-4:]
+    padded = gzip.compress(b"a\n") + b"\0" * 9 + gzip.compress(b"b\n") + b"\0" * 512
+    files = _files(spark, [("/logs/wrong.gz", wrong), ("/logs/padded.gz", padded)])
+    got = Counter(r.path for r in log_lines(files).collect())
+    assert got == {"/logs/wrong.gz": 80_000, "/logs/padded.gz": 2}
+    assert [r.path for r in unreadable_files(files).collect()] == ["/logs/wrong.gz"]
+
+
+def test_deeply_nested_line_is_ignored_by_schema_discovery(spark):
+    # Made-up lines.
+    lines = spark.createDataFrame([("[" * 10_000,), ('{"a": 1}',)], "value string")
+    assert [r[0] for r in infer_field_kinds(lines).collect()] == ["a"]
+
+
 def test_truncated_gzip_keeps_complete_lines(spark):
     blob = gzip.compress(b"one\ntwo\nthree\n" * 50)[:-12]
     got = log_lines(_files(spark, [("/logs/t.gz", blob)]), skip_unreadable=True).collect()

@@ -4,7 +4,7 @@ import json
 from datetime import datetime
 
 from boxstream.schema import TOPIC_RECORD_SCHEMA
-from boxstream.sources.topic import after_committed, decode_records, kafka_offsets_option, subscribed
+from boxstream.sources.topic import advance_positions, after_committed, decode_records, kafka_offsets_option, subscribed
 
 POSITIONS = "group_id string, topic string, partition int, committed_offset bigint, committed_at timestamp"
 
@@ -33,6 +33,15 @@ def test_resume_filter(spark):
     assert {r.key for r in decoded.collect()} == {None, "k"}
 
 
+def test_positions_move_past_the_records_read(spark):
+    new = after_committed(_records(spark), _positions(spark), "g")
+    moved = {(r.group_id, r.partition): r.committed_offset for r in advance_positions(_positions(spark), new, "g").collect()}
+    assert moved == {("g", 0): 8, ("g", 1): 8, ("h", 2): 0}
+    after = advance_positions(_positions(spark), new, "g")
+    assert after.columns == _positions(spark).columns
+    assert after_committed(_records(spark), after, "g").isEmpty()
+
+
 def test_subscribed_topics(spark):
     assert subscribed(_records(spark), ["t"]).where("topic != 't'").count() == 0
 
