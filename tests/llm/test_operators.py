@@ -16,7 +16,7 @@ from boxstream.llm.language_id import identify_languages
 from boxstream.llm.license_scan import license_labels, scan_licenses
 from boxstream.llm.mixing import letter_share, mix_sources, word_count
 from boxstream.llm.near_dedup import near_duplicates
-from boxstream.llm.quality_sampling import resample_by_quality
+from boxstream.llm.quality_sampling import _share_below, resample_by_quality
 from boxstream.llm.toxicity import score_toxicity
 from boxstream.llm.url_filter import filter_urls
 
@@ -66,6 +66,15 @@ def test_amount_before_is_a_prefix_sum(spark):
         assert got[i] == sum(r[3] for r in rows if r[0] == g and r[1:3] < (p, i))
 
 
+def test_share_below_is_even_for_clustered_values(spark):
+    # Made-up values: most lie close together, a few far away.
+    df = spark.range(4000).select(F.when(F.col("id") % 10 == 0, F.col("id") * 1000.0).otherwise(F.rand(1)).alias("v"))
+    cuts = df.agg(F.percentile_approx("v", [i / 100 for i in range(101)], 10_000)).first()[0]
+    rows = df.select("v", _share_below(F.col("v"), cuts).alias("share")).orderBy("v").collect()
+    assert all(a.share <= b.share for a, b in itertools.pairwise(rows))
+    assert all(abs(r.share - i / 4000) < 0.02 for i, r in enumerate(rows))
+
+
 def test_mix_reaches_targets_and_reruns_agree(spark):
     rng = random.Random(3)
     docs = spark.createDataFrame([(i, words(rng, rng.randint(1, 40)), None, "aaaaaaabbc"[i % 10]) for i in range(900)], "doc_id long, text string, lang string, source string")
