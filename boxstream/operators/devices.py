@@ -107,11 +107,6 @@ def _union_typed(a: DataFrame, b: DataFrame) -> DataFrame:
     return typed(a).unionByName(typed(b))
 
 
-def value_text(name: str) -> Column:
-    """A stored value as text: strings unchanged, bigints in decimal, booleans 'true' or 'false'."""
-    return F.col(name).cast("string").alias(name)
-
-
 def _quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
