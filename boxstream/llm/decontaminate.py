@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -54,20 +56,33 @@ def _windows(words: DataFrame, width: int, keep: list[str]) -> DataFrame:
     return words.select(*keep, F.posexplode(hashes).alias("position", "window"))
 
 
-def benchmark_matches(documents: DataFrame, benchmark: DataFrame, width: int = 8, min_share: float = 0.5) -> DataFrame:
-    """Pairs of a document and a benchmark item that it contains.
+def _covered(spans: Column) -> Column:
+    """The words that sorted spans (start, length) cover: total, and longest, the longest unbroken run."""
+
+    def add(done: Column, span: Column) -> Column:
+        end = F.greatest(span["start"] + span["length"], done["end"])
+        new = end - F.greatest(span["start"], done["end"])
+        run = F.when(span["start"] <= done["end"], done["run"] + new).otherwise(new)
+        return F.struct((done["total"] + new).alias("total"), F.greatest(done["longest"], run).alias("longest"), run.alias("run"), end.alias("end"))
+
+    return F.aggregate(spans, F.struct(*[F.lit(0).alias(name) for name in ("total", "longest", "run", "end")]), add)
+
+
+def benchmark_matches(documents: DataFrame, benchmark: DataFrame, width: int = 8, min_share: float = 0.5, min_run: int = 13) -> DataFrame:
+    """Pairs of a document and a benchmark item that it contains, whole or in part.
 
-    Result: doc_id, item_id, share (of the item's windows found in the
-    document), position (the first, in words) and slots (how many placeholder
-    values were compared).
+    Result: doc_id, item_id, share (of the item's words that lie in windows
+    found in the document), position (the first, in words) and slots (how many
+    placeholder values were compared).
 
     Both sides become templates, in which typed placeholders stand for
     numbers, names and units, and are compared by all windows of `width` words.
     At least half of a window's words must be plain words. Where an item's
     windows line up with a place in the document, the placeholders' values
     must fit one to one: a name or number that recurs in the item must recur
-    at the same places in the document. Windows at places that fail this do not
-    count. A pair is reported from `min_share` of the item's windows on.
+    at the same places in the document. At places that fail this, only windows
+    copied with their values count. A pair is reported from `min_share` of the
+    item's words on, or if `min_run` of them stand in the document in a row.
 
     Null and empty texts and items of fewer than `width` words match nothing;
     repeated rows give the same pairs once. Rows without a doc_id or item_id
@@ -76,49 +91,50 @@ def benchmark_matches(documents: DataFrame, benchmark: DataFrame, width: int = 8
     docs = documents.select("doc_id", "text").where("doc_id IS NOT NULL AND text IS NOT NULL")
     items = benchmark.select("item_id", "text").where("item_id IS NOT NULL AND text IS NOT NULL").distinct()
     items = items.select("item_id", template_words(F.col("text")).alias("words"), slot_words(F.col("text")).alias("values"))
-    marks = [NAME, NUMBER, UNIT]
+    places = F.transform(F.sequence(F.lit(0), F.lit(width - 1)), lambda i: F.struct(
+        i.alias("at"), F.get("words", F.col("position") + i).alias("word"), F.get("values", F.col("position") + i).alias("value")
+    ))
     asked = (
         _windows(items, width, ["item_id", "words", "values"])
-        .withColumn("item_words", F.slice("words", F.col("position") + 1, width))
-        .withColumn("item_values", F.slice("values", F.col("position") + 1, width))
-        .withColumn("slots", F.size(F.filter("item_words", lambda w: w.isin(*marks))))
-        .where(F.col("slots") * 2 <= width)
-        .select("item_id", F.col("position").alias("item_position"), "window", "item_words", "item_values", "slots")
+        .withColumn("slots", F.filter(places, lambda p: p["word"].isin(NAME, NUMBER, UNIT)))
+        .where(F.size("slots") * 2 <= width)
+        .select("item_id", F.col("position").alias("start"), F.lit(width).alias("length"), "window", "slots")
     )
     asked = cut_lineage(asked)
-    totals = asked.groupBy("item_id").agg(F.countDistinct("item_position").alias("n_windows"))
+    totals = asked.groupBy("item_id").agg(_covered(F.array_sort(F.collect_set(F.struct("start", "length"))))["total"].alias("n_words"))
 
     found = _windows(docs.select("doc_id", template_words(F.col("text")).alias("words")), width, ["doc_id"])
     hits = rows_that_may_match(found, F.col("window"), asked.select("window")).join(asked, "window")
-    hits = cut_lineage(
-        hits.select("doc_id", "item_id", "position", "item_position", (F.col("position") - F.col("item_position")).alias("place"), "item_words", "item_values", "slots")
-    )
+    hits = cut_lineage(hits.select("doc_id", "item_id", "position", "start", "length", "slots"))
 
     # Values are read only from documents that have a hit with placeholders.
-    with_slots = hits.where("slots > 0")
+    with_slots = hits.where(F.size("slots") > 0)
     near = rows_that_may_match(docs, F.col("doc_id"), with_slots.select("doc_id"))
     values = near.select("doc_id", slot_words(F.col("text")).alias("doc_values"))
-    at = F.col("position") + F.col("i") + 1
-    pairs = (
-        with_slots.join(values, "doc_id")
-        .select("doc_id", "item_id", "place", "position", "doc_values", "item_values", F.posexplode("item_words").alias("i", "word"))
-        .where(F.col("word").isin(*marks))
-        .select("doc_id", "item_id", "place", F.element_at("item_values", F.col("i") + 1).alias("asked"), F.try_element_at("doc_values", at.cast("int")).alias("given"))
-        .distinct()
-    )
-    where = ["doc_id", "item_id", "place"]
-    fits = pairs.groupBy(*where).agg(
-        F.count("*").alias("n_slots"), F.countDistinct("asked").alias("n_asked"), F.countDistinct("given").alias("n_given")
-    )
-    consistent = (F.col("n_slots") == F.col("n_asked")) & (F.col("n_slots") == F.col("n_given"))
-    judged = hits.join(fits, where, "left").where(F.col("n_slots").isNull() | consistent)
+
+    def at_places(rows: DataFrame, given: Callable[[Column], Column]) -> DataFrame:
+        pairs = F.transform("slots", lambda s: F.struct(s["value"].alias("asked"), given(s).alias("given")))
+        window = F.struct("start", "length", pairs.alias("pairs"))
+        return rows.select("doc_id", "item_id", (F.col("position") - F.col("start")).alias("place"), window.alias("found"))
+
+    plain = at_places(hits.where(F.size("slots") == 0), lambda s: s["value"])
+    filled = at_places(with_slots.join(values, "doc_id"), lambda s: F.get("doc_values", F.col("position") + s["at"]))
+    aligned = plain.unionByName(filled).groupBy("doc_id", "item_id", "place").agg(F.collect_set("found").alias("found"))
+    aligned = aligned.withColumn("pairs", F.array_distinct(F.flatten("found.pairs")))
+    n_slots, n_asked, n_given = F.size("pairs"), F.size(F.array_distinct("pairs.asked")), F.size(F.array_distinct("pairs.given"))
+    copied = F.filter("found", lambda w: F.forall(w["pairs"], lambda p: p["asked"].eqNullSafe(p["given"])))
+    counted = F.when((n_slots == n_asked) & (n_slots == n_given), F.col("found")).otherwise(copied)
+    spans = F.array_sort(F.transform(counted, lambda w: F.struct(w["start"].alias("start"), w["length"].alias("length"))))
+    judged = aligned.select("doc_id", "item_id", "place", n_slots.alias("slots"), spans.alias("spans")).where(F.size("spans") > 0)
     shares = judged.groupBy("doc_id", "item_id").agg(
-        F.countDistinct("item_position").alias("n"), F.min("position").cast("long").alias("position"),
-        F.coalesce(F.max("n_slots"), F.lit(0)).alias("slots"),
+        _covered(F.array_sort(F.array_distinct(F.flatten(F.collect_set("spans")))))["total"].alias("n"),
+        F.max(_covered(F.col("spans"))["longest"]).alias("run"),
+        F.min(F.col("place") + F.get("spans", F.lit(0))["start"]).cast("long").alias("position"),
+        F.max("slots").alias("slots"),
     )
     return (
         shares.join(totals, "item_id")
-        .withColumn("share", F.col("n") / F.col("n_windows"))
-        .where(F.col("share") >= min_share)
+        .withColumn("share", F.col("n") / F.col("n_words"))
+        .where((F.col("share") >= min_share) | (F.col("run") >= min_run))
         .select("doc_id", "item_id", "share", "position", "slots")
     )

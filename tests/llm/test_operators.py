@@ -152,6 +152,17 @@ def test_leaks_with_other_numbers_and_names(spark):
     assert {r.doc_id for r in benchmark_matches(docs, asked).collect()} == {0, 1}
 
 
+def test_leaks_with_changed_words_and_parts(spark):
+    # Made-up questions of plain words.
+    long, short = (words(random.Random(i), n).split() for i, n in ((7, 60), (8, 18)))
+    asked = spark.createDataFrame([(1, " ".join(long)), (2, " ".join(short))], "item_id long, text string")
+    changed = [*short[:9], "other", *short[10:]]
+    texts = [long[:30], long[20:33], long[20:32], changed, short[:8]]
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    got = {r.doc_id: (r.item_id, r.share) for r in benchmark_matches(docs, asked).collect()}
+    assert got == {0: (1, 30 / 60), 1: (1, 13 / 60), 3: (2, 17 / 18)}
+
+
 def test_license_places_and_typing_errors(spark):
     texts = ["Under the Apache-License, or CC BY cc by.", "released under the Apachy License", "émit license", "GNU Genral Public Licence v3"]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
