@@ -78,11 +78,11 @@ def benchmark_matches(documents: DataFrame, benchmark: DataFrame, width: int = 8
     Both sides become templates, in which typed placeholders stand for
     numbers, names and units, and are compared by all windows of `width` words.
     At least half of a window's words must be plain words. Where an item's
-    windows line up with a place in the document, the placeholders' values
-    must fit one to one: a name or number that recurs in the item must recur
-    at the same places in the document. At places that fail this, only windows
-    copied with their values count. A pair is reported from `min_share` of the
-    item's words on, or if `min_run` of them stand in the document in a row.
+    windows line up with a place in the document, a name or number that recurs
+    in the item must recur at the same places in the document; different ones
+    may become equal. At places that fail this, only windows copied with their
+    values count. A pair is reported from `min_share` of the item's words on, or
+    if `min_run` of them stand in the document in a row.
 
     Null and empty texts and items of fewer than `width` words match nothing;
     repeated rows give the same pairs once. Rows without a doc_id or item_id
@@ -121,9 +121,9 @@ def benchmark_matches(documents: DataFrame, benchmark: DataFrame, width: int = 8
     filled = at_places(with_slots.join(values, "doc_id"), lambda s: F.get("doc_values", F.col("position") + s["at"]))
     aligned = plain.unionByName(filled).groupBy("doc_id", "item_id", "place").agg(F.collect_set("found").alias("found"))
     aligned = aligned.withColumn("pairs", F.array_distinct(F.flatten("found.pairs")))
-    n_slots, n_asked, n_given = F.size("pairs"), F.size(F.array_distinct("pairs.asked")), F.size(F.array_distinct("pairs.given"))
+    n_slots, n_asked = F.size("pairs"), F.size(F.array_distinct("pairs.asked"))
     copied = F.filter("found", lambda w: F.forall(w["pairs"], lambda p: p["asked"].eqNullSafe(p["given"])))
-    counted = F.when((n_slots == n_asked) & (n_slots == n_given), F.col("found")).otherwise(copied)
+    counted = F.when(n_slots == n_asked, F.col("found")).otherwise(copied)
     spans = F.array_sort(F.transform(counted, lambda w: F.struct(w["start"].alias("start"), w["length"].alias("length"))))
     judged = aligned.select("doc_id", "item_id", "place", n_slots.alias("slots"), spans.alias("spans")).where(F.size("spans") > 0)
     shares = judged.groupBy("doc_id", "item_id").agg(

@@ -163,6 +163,13 @@ def test_leaks_with_changed_words_and_parts(spark):
     assert got == {0: (1, 30 / 60), 1: (1, 13 / 60), 3: (2, 17 / 18)}
 
 
+def test_leaks_where_different_numbers_become_equal(spark):
+    question = "A farmer has 12 old goats in the barn and buys 5 young goats at the fair before the first snow falls."
+    asked = spark.createDataFrame([(1, question)], "item_id long, text string")
+    docs = spark.createDataFrame([(1, question.replace("12", "7").replace("5", "7"))], "doc_id long, text string")
+    assert [(r.doc_id, r.share, r.slots) for r in benchmark_matches(docs, asked).collect()] == [(1, 1.0, 2)]
+
+
 def test_license_places_and_typing_errors(spark):
     texts = ["Under the Apache-License, or CC BY cc by.", "released under the Apachy License", "émit license", "GNU Genral Public Licence v3"]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
