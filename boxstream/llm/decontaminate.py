@@ -49,7 +49,7 @@ def template_words(text: Column) -> Column:
     return _words(F.lower(named))
 
 
-def _windows(words: DataFrame, width: int, keep: list[str]) -> DataFrame:
+def _windows(words: DataFrame, width: int | Column, keep: list[str]) -> DataFrame:
     """A hash for every run of `width` words, with its position from 0."""
     starts = F.when(F.size("words") >= width, F.sequence(F.lit(1), F.size("words") - width + 1))
     hashes = F.transform(starts, lambda i: F.xxhash64(F.slice("words", i, width)))
@@ -84,8 +84,11 @@ def benchmark_matches(documents: DataFrame, benchmark: DataFrame, width: int = 8
     values count. A pair is reported from `min_share` of the item's words on, or
     if `min_run` of them stand in the document in a row.
 
-    Null and empty texts and items of fewer than `width` words match nothing;
-    repeated rows give the same pairs once. Rows without a doc_id or item_id
+    An item without a usable window, because it is short or mostly numbers and
+    names, is found where all its words stand unchanged in a row.
+
+    Null texts and texts without words match nothing; repeated rows give the
+    same pairs once. Rows without a doc_id or item_id
     are left out. Empty tables give an empty result.
     """
     docs = documents.select("doc_id", "text").where("doc_id IS NOT NULL AND text IS NOT NULL")
@@ -101,10 +104,23 @@ def benchmark_matches(documents: DataFrame, benchmark: DataFrame, width: int = 8
         .select("item_id", F.col("position").alias("start"), F.lit(width).alias("length"), "window", "slots")
     )
     asked = cut_lineage(asked)
-    totals = asked.groupBy("item_id").agg(_covered(F.array_sort(F.collect_set(F.struct("start", "length"))))["total"].alias("n_words"))
+    whole = cut_lineage(
+        items.where(F.size("values") > 0)
+        .join(asked, "item_id", "left_anti")
+        .select(
+            "item_id", F.lit(0).alias("start"), F.size("values").alias("length"), F.xxhash64("values").alias("window"),
+            F.array().cast(asked.schema["slots"].dataType).alias("slots"),
+        )
+    )
+    totals = asked.unionByName(whole).groupBy("item_id").agg(_covered(F.array_sort(F.collect_set(F.struct("start", "length"))))["total"].alias("n_words"))
 
     found = _windows(docs.select("doc_id", template_words(F.col("text")).alias("words")), width, ["doc_id"])
     hits = rows_that_may_match(found, F.col("window"), asked.select("window")).join(asked, "window")
+    lengths = [row.length for row in whole.select("length").distinct().collect()]
+    if lengths:
+        runs = docs.select("doc_id", slot_words(F.col("text")).alias("words")).select("*", F.explode(F.lit(lengths)).alias("run"))
+        found = _windows(runs, F.col("run"), ["doc_id"])
+        hits = hits.unionByName(rows_that_may_match(found, F.col("window"), whole.select("window")).join(whole, "window"))
     hits = cut_lineage(hits.select("doc_id", "item_id", "position", "start", "length", "slots"))
 
     # Values are read only from documents that have a hit with placeholders.

@@ -170,6 +170,14 @@ def test_leaks_where_different_numbers_become_equal(spark):
     assert [(r.doc_id, r.share, r.slots) for r in benchmark_matches(docs, asked).collect()] == [(1, 1.0, 2)]
 
 
+def test_leaks_of_short_items_and_items_full_of_numbers(spark):
+    asked = ["What is the capital of France?", "Add 12, 7, 31, 4, 18 and 9, then take 5.", "?!"]
+    texts = [f"Quiz: {asked[0]} Paris.", f"First: {asked[1]}", asked[1].replace("31", "32"), "What is the capital of Spain?", "France"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    items = spark.createDataFrame(list(enumerate(asked)), "item_id long, text string")
+    assert {tuple(r) for r in benchmark_matches(docs, items).collect()} == {(0, 0, 1.0, 1, 0), (1, 1, 1.0, 1, 0)}
+
+
 def test_license_places_and_typing_errors(spark):
     texts = ["Under the Apache-License, or CC BY cc by.", "released under the Apachy License", "émit license", "GNU Genral Public Licence v3"]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
