@@ -32,10 +32,12 @@ def validity_intervals(entries: DataFrame) -> DataFrame:
 
     `entries` has pattern, listed (true: added, false: removed) and dated. Of
     entries for one pattern and time, a removal counts. Entries with a null
-    are left out.
+    are left out. Capitals count in a pattern's path, but not in its host.
     """
+    host = F.substring_index("pattern", "/", 1)
+    pattern = F.concat(F.lower(host), F.substr("pattern", F.length(host) + 1))
     changes = entries.where("pattern IS NOT NULL AND listed IS NOT NULL AND dated IS NOT NULL")
-    changes = changes.groupBy(F.lower("pattern").alias("pattern"), F.col("dated").alias("since")).agg(F.min("listed").alias("listed"))
+    changes = changes.groupBy(pattern.alias("pattern"), F.col("dated").alias("since")).agg(F.min("listed").alias("listed"))
     until = F.lead("since").over(Window.partitionBy("pattern").orderBy("since"))
     return changes.withColumn("until", until).where("listed").groupBy("pattern").agg(F.collect_list(F.struct("since", "until")).alias("intervals"))
 

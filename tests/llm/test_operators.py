@@ -199,6 +199,14 @@ def test_lists_as_of_the_fetch(spark):
     assert len(got) == len(rows)
 
 
+def test_lists_with_capitals_in_paths(spark):
+    entries = spark.createDataFrame([("A.org/Wiki", True, 0)], "pattern string, listed boolean, dated long")
+    urls = ["http://a.org/Wiki/Page", "http://A.ORG/Wiki", "http://a.org/wiki"]
+    captures = spark.createDataFrame([(i, u, 1) for i, u in enumerate(urls)], "page_id long, url string, fetched_at long")
+    got = {r.page_id: r.patterns for r in filter_urls(captures, entries).collect()}
+    assert got == {0: ["a.org/Wiki"], 1: ["a.org/Wiki"], 2: []}
+
+
 @pytest.fixture(scope="module")
 def marked(spark):
     """Made-up texts: two languages by their letters, a rude word in some, symbols in the bad ones."""
