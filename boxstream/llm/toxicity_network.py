@@ -8,7 +8,8 @@ import numpy as np
 
 WORD_SLOTS, CHAR_SLOTS = 1 << 14, 1 << 15
 INPUT, HIDDEN = 12, 8
-WINDOW, STRIDE = 32, 24
+# Half a window, so that a phrase of up to 17 words lies whole in some window.
+WINDOW, STRIDE = 32, 16
 CHAR_RUNS = (3, 4, 5)
 
 

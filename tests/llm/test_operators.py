@@ -4,6 +4,7 @@ import itertools
 import random
 import re
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -17,7 +18,7 @@ from boxstream.llm.license_scan import license_labels, scan_licenses
 from boxstream.llm.mixing import letter_share, mix_sources, word_count
 from boxstream.llm.near_dedup import near_duplicates
 from boxstream.llm.quality_sampling import _share_below, resample_by_quality
-from boxstream.llm.toxicity import score_toxicity
+from boxstream.llm.toxicity import score_toxicity, windows_of
 from boxstream.llm.url_filter import filter_urls
 
 DOCS = "doc_id long, text string, lang string, source string, size string, hash string"
@@ -232,6 +233,15 @@ def test_models_on_held_out_texts(marked):
     assert not any(r.selected for r in rows if r.doc_id % 5 == 0)
 
 
+def test_phrases_lie_whole_in_a_window():
+    sizes = [0, 5, 32, 33, 48, 49, 200]
+    before = np.cumsum([0, *sizes])
+    windows, _ = windows_of(before, np.arange(before[-1]), -1)
+    phrases = {tuple(w[i : i + 17]) for w in windows.tolist() for i in range(16)}
+    for start, size in zip(before.tolist(), sizes):
+        assert all(tuple(range(i, i + 17)) in phrases for i in range(start, start + size - 16))
+
+
 @pytest.mark.xfail(reason="about 190 toxic texts are too few: four in five held-out texts come out right")
 def test_toxicity_on_held_out_texts(marked):
     held = [r for r in score_toxicity(*marked).collect() if r.held_out]
