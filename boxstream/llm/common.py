@@ -91,6 +91,15 @@ def amount_before(df: DataFrame, group: list[str], position: str, tie: str, amou
     )
 
 
+def share_below(value: Column, cuts: list[float]) -> Column:
+    """About the share of rows with a smaller value, from 0 to 1, by straight lines between rising cuts of equal shares."""
+    bounds = F.array(*[F.lit(c) for c in cuts])
+    at = F.greatest(F.size(F.filter(bounds, lambda c: c <= value)), F.lit(1))
+    low, high = F.element_at(bounds, at), F.element_at(bounds, F.least(at + 1, F.lit(len(cuts))))
+    within = F.when(high > low, F.greatest((value - low) / (high - low), F.lit(0.0))).otherwise(0.0)
+    return (at - 1 + within) / len(cuts)
+
+
 def held_out(doc_id: str = "doc_id") -> Column:
     """True for the fifth of all documents that no model learns from."""
     return F.crc32(F.col(doc_id).cast("string")) % 5 == 0

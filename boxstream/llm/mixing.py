@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from boxstream.llm.common import amount_before, cut_lineage
+from boxstream.llm.common import amount_before, cut_lineage, share_below
 
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -77,13 +77,14 @@ def mix_sources(
     weight = F.greatest(quality, F.lit(1e-3))
     items = cut_lineage(
         documents.select(
-            "doc_id", "source", size.alias("size"),
-            # 1 - exp(-key) puts the keys in the same order on a scale from 0 to 1.
-            (1 - F.exp(F.log(uniform) / weight)).alias("position"),
+            "doc_id", "source", size.alias("size"), (-F.log(uniform) / weight).alias("key"),
         )
     )
     targets = source_targets(items.groupBy("source").agg(F.sum("size").alias("source_size")), weights, share, max_repeats)
-    ranked = amount_before(items, ["source"], "position", "doc_id", "size", "_before")
+    # Percentiles spread the rows evenly, however their keys are distributed.
+    cuts = items.agg(F.percentile_approx("key", [i / 100 for i in range(101)], 10_000)).first()[0]
+    placed = items.withColumns({"_place": share_below(F.col("key"), cuts or [0.0]), "_order": F.struct("key", "doc_id")})
+    ranked = amount_before(placed, ["source"], "_place", "_order", "size", "_before")
     targets = targets.withColumnRenamed("source", "_source")
     passes = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0)
     rest = F.col("target") - F.col("_passes") * F.col("source_size")

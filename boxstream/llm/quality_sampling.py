@@ -6,10 +6,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from boxstream.llm.common import amount_before, cut_lineage, held_out, training_sample
+from boxstream.llm.common import amount_before, cut_lineage, held_out, share_below, training_sample
 from boxstream.llm.text_arrays import PUNCTUATION, WHITE_SPACE, run_hashes, text_groups, word_hashes, word_spans
 
 BUCKETS = 10_000
@@ -50,15 +50,6 @@ def _model(texts: DataFrame) -> np.ndarray:
     return np.log(counts / counts.sum())
 
 
-def _share_below(value: Column, cuts: list[float]) -> Column:
-    """About the share of rows with a smaller value, from 0 to 1, by straight lines between rising cuts of equal shares."""
-    bounds = F.array(*[F.lit(c) for c in cuts])
-    at = F.greatest(F.size(F.filter(bounds, lambda c: c <= value)), F.lit(1))
-    low, high = F.element_at(bounds, at), F.element_at(bounds, F.least(at + 1, F.lit(len(cuts))))
-    within = F.when(high > low, F.greatest((value - low) / (high - low), F.lit(0.0))).otherwise(0.0)
-    return (at - 1 + within) / len(cuts)
-
-
 def resample_by_quality(documents: DataFrame, labels: DataFrame, share: float = 0.5, per_label: int = 20_000, strength: float = 100.0, seed: int = 9) -> DataFrame:
     """Importance resampling: one row per document.
 
@@ -95,6 +86,6 @@ def resample_by_quality(documents: DataFrame, labels: DataFrame, share: float =
     # The highest keys come first. Percentiles spread the rows evenly, however their keys are distributed.
     falling = keyed.withColumn("_falling", -F.col("key"))
     cuts, n = falling.agg(F.percentile_approx("_falling", [i / 100 for i in range(101)], 10_000), F.count("*")).first()
-    placed = falling.withColumns({"_place": _share_below(F.col("_falling"), cuts or [0.0]), "_order": F.struct("_falling", "doc_id"), "_one": F.lit(1)})
+    placed = falling.withColumns({"_place": share_below(F.col("_falling"), cuts or [0.0]), "_order": F.struct("_falling", "doc_id"), "_one": F.lit(1)})
     ranked = amount_before(placed, [], "_place", "_order", "_one", "rank")
     return ranked.select("doc_id", held_out().alias("held_out"), "n_features", "log_ratio", "key", "rank", (F.col("rank") < round(share * n)).alias("selected"))

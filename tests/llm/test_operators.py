@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from boxstream.llm.chat_format import chat_digests, format_chats, parse_chat
-from boxstream.llm.common import amount_before, drop_rows
+from boxstream.llm.common import amount_before, drop_rows, share_below
 from boxstream.llm.components import connected_components
 from boxstream.llm.decontaminate import benchmark_matches
 from boxstream.llm.exact_dedup import exact_groups
@@ -17,7 +17,7 @@ from boxstream.llm.language_id import identify_languages
 from boxstream.llm.license_scan import license_labels, scan_licenses
 from boxstream.llm.mixing import letter_share, mix_sources, word_count
 from boxstream.llm.near_dedup import near_duplicates
-from boxstream.llm.quality_sampling import _share_below, resample_by_quality
+from boxstream.llm.quality_sampling import resample_by_quality
 from boxstream.llm.toxicity import score_toxicity, windows_of
 from boxstream.llm.url_filter import filter_urls
 
@@ -71,7 +71,7 @@ def test_share_below_is_even_for_clustered_values(spark):
     # Made-up values: most lie close together, a few far away.
     df = spark.range(4000).select(F.when(F.col("id") % 10 == 0, F.col("id") * 1000.0).otherwise(F.rand(1)).alias("v"))
     cuts = df.agg(F.percentile_approx("v", [i / 100 for i in range(101)], 10_000)).first()[0]
-    rows = df.select("v", _share_below(F.col("v"), cuts).alias("share")).orderBy("v").collect()
+    rows = df.select("v", share_below(F.col("v"), cuts).alias("share")).orderBy("v").collect()
     assert all(a.share <= b.share for a, b in itertools.pairwise(rows))
     assert all(abs(r.share - i / 4000) < 0.02 for i, r in enumerate(rows))
 
@@ -91,6 +91,13 @@ def test_mix_reaches_targets_and_reruns_agree(spark):
     assert all(r.taken <= 3 * r.size for r in rows)
 
 
+def test_mix_draws_texts_without_letters_by_chance(spark):
+    docs = spark.range(2000).select(F.col("id").alias("doc_id"), F.lit("1 2 3").alias("text"), F.lit("a").alias("source"))
+    rows = mix_sources(docs, word_count(F.col("text")), letter_share(F.col("text")), share=0.9).collect()
+    left = [r.doc_id for r in rows if not r.copies]
+    assert len(left) == 200 and abs(sum(left) / 200 - 1000) < 150
+
+
 def test_exact_groups_keep_the_chosen_id(spark, odd):
     smallest = {r.doc_id: r for r in exact_groups(odd).collect()}
     assert (smallest[4].keep_id, smallest[4].group_size, smallest[4].kept) == (3, 4, False)
