@@ -5,14 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from boxstream.llm.collocations import collocations
 from boxstream.llm.decontaminate import benchmark_matches
 from boxstream.llm.exact_dedup import exact_groups
 from boxstream.llm.language_id import identify_languages
 from boxstream.llm.license_scan import license_labels
 from boxstream.llm.mixing import letter_share, mix_sources, word_count
 from boxstream.llm.near_dedup import near_duplicates
+from boxstream.llm.nearest import build_index, search_index
 from boxstream.llm.quality_sampling import resample_by_quality
 from boxstream.llm.toxicity import score_toxicity
+from boxstream.llm.whitening import whitened_components
 from boxstream.sources.tables import read_table
 
 
@@ -55,3 +58,20 @@ def toxicity(spark: SparkSession, folder: str) -> DataFrame:
 def quality_sample(spark: SparkSession, folder: str) -> DataFrame:
     """The better half of all documents, drawn by importance resampling."""
     return resample_by_quality(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth one, by inner product."""
+    vectors = read_table(spark, folder, "embeddings")
+    queries = vectors.where("vec_id % 20 = 0").select(F.col("vec_id").alias("query_id"), "embedding")
+    return search_index(build_index(vectors), queries)
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """All embeddings along their eight directions of largest variance."""
+    return whitened_components(read_table(spark, folder, "embeddings"))
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 phrases of two or three words that hold together best in each language."""
+    return collocations(read_table(spark, folder, "documents"))
