@@ -35,6 +35,9 @@ _GUNZIP = T.StructType([
     T.StructField("error", T.StringType()),
 ])
 
+# The first two bytes of gzip data.
+GZIP_START = b"\x1f\x8b"
+
 # Bytes of compressed data that are read at a time.
 _PIECE = 1 << 16
 
@@ -91,9 +94,15 @@ def visible_files(files: DataFrame) -> DataFrame:
     return files.where(~file_name(F.col("path")).rlike(r"^[_.]"))
 
 
-def decoded_files(files: DataFrame) -> DataFrame:
-    """Per visible file: path, its bytes after gunzip, and a decode error (null when readable)."""
+def decoded_files(files: DataFrame, by_content: bool = False) -> DataFrame:
+    """Per visible file: path, its bytes after gunzip, and a decode error (null when readable).
+
+    Names ending in '.gz' are gunzipped; with by_content only if the content
+    begins as gzip data does, and a misnamed file keeps its own bytes.
+    """
     is_gz = F.col("path").endswith(".gz")
+    if by_content:
+        is_gz = is_gz & (F.substring("content", 1, 2) == F.lit(GZIP_START))
     # Only .gz contents cross into Python; other files pass a null.
     visible = visible_files(files).select(
         "path", "content", gunzip(F.col("path"), F.when(is_gz, F.col("content"))).alias("_gz")
@@ -117,9 +126,10 @@ def log_lines(files: DataFrame, skip_unreadable: bool = True) -> DataFrame:
 
     With skip_unreadable, a file that cannot be decoded (such as a '.gz' that
     is not gzip) is logged and gives only the complete lines read before the
-    error. Without it, such a file fails the job.
+    error. Without it, a '.gz' that is not gzip gives its own text, and one that
+    breaks off fails the job.
     """
-    decoded = decoded_files(files)
+    decoded = decoded_files(files, by_content=not skip_unreadable)
     if not skip_unreadable:
         decoded = decoded.select(
             "path",

@@ -22,7 +22,7 @@ from boxstream.schema import KEY_FIELDS, STORED_FIELDS
 from boxstream.session import new_work_dir
 from boxstream.sinks.tables import write_table
 from boxstream.sources.tables import read_table
-from boxstream.sources.topic import advance_positions, after_committed
+from boxstream.sources.topic import after_committed, positions_after
 
 STATE = "device_state"
 
@@ -95,21 +95,33 @@ def upsert_after_committed_offsets(spark: SparkSession, folder: str, group_id: s
 
     See apply_new_records; the new table and positions go to a fresh folder.
     """
-    out = new_work_dir(spark, "devices")
+    table, _ = _run_for_group(spark, folder, group_id)
+    return table_rows(table)
+
+
+def commit_consumer_offsets(spark: SparkSession, folder: str, group_id: str = "device-ingest") -> DataFrame:
+    """The stored positions of all groups after the group's run, with the records that it read.
+
+    The run is that of upsert_after_committed_offsets(); the next one goes on where it ended.
+    """
+    _, positions = _run_for_group(spark, folder, group_id)
+    return positions
+
+
+def _run_for_group(spark: SparkSession, folder: str, group_id: str) -> tuple[DataFrame, DataFrame]:
     positions = read_table(spark, folder, OFFSETS)
-    return table_rows(apply_new_records(device_state(spark, folder), messages(spark, folder), positions, group_id, out))
+    return apply_new_records(device_state(spark, folder), messages(spark, folder), positions, group_id, new_work_dir(spark, "devices"))
 
 
-def apply_new_records(state: DataFrame, records: DataFrame, positions: DataFrame, group_id: str, out: str) -> DataFrame:
-    """Write the merged device table to out/table, then the group's new positions to out/positions.
+def apply_new_records(state: DataFrame, records: DataFrame, positions: DataFrame, group_id: str, out: str) -> tuple[DataFrame, DataFrame]:
+    """Write the merged device table to out/table, then the new positions to out/positions; returns both.
 
     A run that stops in between has stored no positions, so the next one reads
     the same records again, which gives the same table.
     """
     new = after_committed(records, positions, group_id)
     table = write_table(merge_device_table(state, accepted_events(topic_events(new))), f"{out}/table")
-    write_table(advance_positions(positions, new, group_id), f"{out}/positions")
-    return table
+    return table, write_table(positions_after(positions, records, group_id), f"{out}/positions")
 
 
 def encode_columns(spark: SparkSession, folder: str) -> DataFrame:

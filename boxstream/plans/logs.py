@@ -23,7 +23,7 @@ def log_files(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def scan_log_tree(spark: SparkSession, folder: str) -> DataFrame:
-    """Every line of every visible log file; a file that cannot be decoded fails the job."""
+    """Every line of every visible log file; compressed data that breaks off fails the job."""
     return log_lines(log_files(spark, folder), skip_unreadable=False)
 
 

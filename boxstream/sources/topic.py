@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 
 from boxstream.functions.text import decode_utf8
 
+# Columns of a positions table; the first three name a position.
+POSITION_COLUMNS = ["group_id", "topic", "partition", "committed_offset", "committed_at"]
+
 
 def read_topic(
     spark: SparkSession,
@@ -52,7 +55,7 @@ def after_committed(records: DataFrame, positions: DataFrame, group_id: str) ->
     """Records at or past the group's stored position for their (topic, partition).
 
     A partition with no stored position contributes nothing: a reader
-    without a position starts at the latest offset. The positions table
+    without a position starts at the latest offset, which positions_after() stores. The positions table
     holds one row per (group, topic, partition), so after the group filter it
     has at most one row per topic partition; Spark broadcasts it by its
     measured size, and the big side is never shuffled for this join.
@@ -68,18 +71,29 @@ def after_committed(records: DataFrame, positions: DataFrame, group_id: str) ->
     return records.join(mine, cond, "inner").drop("_topic", "_partition", "committed_offset")
 
 
-def advance_positions(positions: DataFrame, records: DataFrame, group_id: str) -> DataFrame:
-    """The positions table after the group has processed `records`: one past the last offset of each partition.
+def positions_after(positions: DataFrame, records: DataFrame, group_id: str) -> DataFrame:
+    """The positions table after the group has read all `records` of the topic.
+
+    The group's position in every partition becomes the next offset to read: one
+    past the largest, whatever the record holds. Positions never move back. A
+    partition that had none starts at its end, so later runs read it from there.
+    Other groups keep their positions.
 
-    Partitions without new records and other groups keep their positions.
+    Result: the columns of a positions table and `records`, the distinct offsets
+    that this run read.
     """
-    read = records.groupBy("topic", "partition").agg((F.max("offset") + 1).alias("_next"))
-    moved = (F.col("group_id") == group_id) & F.col("_next").isNotNull()
-    new = {
-        "committed_offset": F.when(moved, F.col("_next")).otherwise(F.col("committed_offset")),
-        "committed_at": F.when(moved, F.current_timestamp()).otherwise(F.col("committed_at")),
-    }
-    return positions.distinct().join(read, ["topic", "partition"], "left").withColumns(new).select(positions.columns)
+    stored = positions.select(*POSITION_COLUMNS).dropDuplicates(POSITION_COLUMNS[:3])
+    partitions = records.groupBy("topic", "partition").agg((F.max("offset") + 1).alias("_end"))
+    new = after_committed(records, stored, group_id).select("topic", "partition", "offset").distinct()
+    read = new.groupBy("topic", "partition").agg(F.count("*").alias("records"))
+    mine = stored.where(F.col("group_id") == group_id).join(partitions, ["topic", "partition"], "full").join(read, ["topic", "partition"], "left")
+    moved = mine.select(
+        F.lit(group_id).alias("group_id"), "topic", "partition",
+        F.greatest("committed_offset", "_end").alias("committed_offset"),
+        F.current_timestamp().alias("committed_at"),
+        F.coalesce("records", F.lit(0)).alias("records"),
+    )
+    return moved.unionByName(stored.where(F.col("group_id") != group_id).withColumn("records", F.lit(0).cast("long")))
 
 
 def kafka_offsets_option(positions: DataFrame, group_id: str) -> str:

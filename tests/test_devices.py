@@ -102,10 +102,10 @@ def test_positions_are_stored_after_the_table(spark, small):
     state, records = devices.device_state(spark, small), topic.messages(spark, small)
     positions = read_table(spark, small, topic.OFFSETS)
     out = new_work_dir(spark, "positions-test")
-    table = devices.apply_new_records(state, records, positions, "device-ingest", out)
+    table, _ = devices.apply_new_records(state, records, positions, "device-ingest", out)
     stored = spark.read.parquet(f"{out}/positions")
     # With the stored positions nothing is left to read, and the table stays as it is.
-    again = devices.apply_new_records(table, records, stored, "device-ingest", f"{out}/again")
+    again, _ = devices.apply_new_records(table, records, stored, "device-ingest", f"{out}/again")
     assert again.exceptAll(table).isEmpty() and table.exceptAll(again).isEmpty()
     assert after_committed(records, stored, "device-ingest").isEmpty()
 

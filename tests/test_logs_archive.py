@@ -46,9 +46,11 @@ def test_scan_edge_cases(spark):
         ("/logs/bad", 1, "q\ufffdq"), ("/logs/cut", 1, "first"), ("/logs/cut", 2, "second half"),
     ])
     assert [r.path for r in unreadable_files(files).collect()] == ["/logs/b.gz"]
-    with pytest.raises(Exception, match="cannot read log file /logs/b.gz"):
-        log_lines(files, skip_unreadable=False).collect()
-    assert log_lines(_files(spark, TREE), skip_unreadable=False).count() == 11
+    # A full scan reads a misnamed file as it stands and fails where compressed data breaks off.
+    assert sorted(tuple(r) for r in log_lines(files, skip_unreadable=False).collect()) == sorted([*got, ("/logs/b.gz", 1, "not gzip")])
+    broken = _files(spark, TREE + [("/logs/c.gz", gzip.compress(b"one\ntwo\n" * 50)[:-12])])
+    with pytest.raises(Exception, match="cannot read log file /logs/c.gz"):
+        log_lines(broken, skip_unreadable=False).collect()
 
 
 def test_damaged_and_padded_gzip(spark):
@@ -75,14 +77,14 @@ def test_truncated_gzip_keeps_complete_lines(spark):
     assert all(r.line in ("one", "two", "three") for r in got)
 
 
-def _python_lines(rows):
+def _python_lines(rows, misnamed=False):
     out = []
     for r in rows:
         name = r["path"].rsplit("/", 1)[-1]
         if name.startswith(("_", ".")):
             continue
         blob = bytes(r["content"])
-        if r["path"].endswith(".gz"):
+        if r["path"].endswith(".gz") and not (misnamed and blob[:2] != b"\x1f\x8b"):
             try:
                 blob = gzip.decompress(blob)
             except (OSError, EOFError):
@@ -104,6 +106,11 @@ def test_scan_table_matches_python(spark, folder):
     assert sorted(tuple(r) for r in logs.scan_skip_unreadable(spark, folder).collect()) == _python_lines(rows)
 
 
+def test_full_scan_matches_python(spark, folder):
+    rows = logs.log_files(spark, folder).collect()
+    assert sorted(tuple(r) for r in logs.scan_log_tree(spark, folder).collect()) == _python_lines(rows, misnamed=True)
+
+
 def test_publish_lines(spark, folder):
     lines = logs.scan_skip_unreadable(spark, folder)
     published = logs.publish_log_files(spark, folder)
