@@ -22,7 +22,7 @@ SEPARATORS = PIECE_ENDS.copy()
 SEPARATORS[[9, 32]] = True
 
 # Bytes of text that one index covers.
-SHARD_BYTES = 1 << 23
+SHARD_BYTES = 1 << 22
 # Slots of the filters for frequent phrases. They bound what is broadcast, at one bit each.
 SLOTS = 1 << 26
 

@@ -104,6 +104,46 @@ def _likely(threshold: float):
     return run
 
 
+def _able_to_link(rows: DataFrame, sets: DataFrame, percent: int, rounds: int = 3) -> DataFrame:
+    """Documents that may have links to other components of their buckets.
+
+    `rows` has bucket, id, part (its component), centre and main (the component
+    of the centre). Buckets within one component are done. So is a document if
+    too few of its shingles occur in any other document left, and each one that
+    goes may settle more.
+
+    Result: the rows left, with n (the size of the document's set), near (its
+    shingles that the centre has too) and far (its others that occur elsewhere).
+    """
+    for _ in range(rounds):
+        split = rows.groupBy("bucket").agg(F.min("part").alias("p"), F.max("part").alias("q")).where("p != q")
+        pool = rows.join(split, "bucket", "left_semi").select("bucket", "id", "part", "centre", "main")
+        # The centres stay, so that every shingle shared with one counts as common.
+        ids = pool.select("id").union(pool.select("centre")).distinct()
+        shingles = cut_lineage(sets.join(ids, "id")).select("id", F.size("shingles").alias("n"), F.explode("shingles").alias("shingle"))
+        shared = shingles.groupBy("shingle").agg(F.count("*").alias("n_docs")).where("n_docs > 1")
+        reach = shingles.join(shared, "shingle").groupBy("id", "n").agg(F.count("*").alias("common"))
+        rows = cut_lineage(pool.join(reach.where(F.col("common") * 100 >= F.col("n") * percent), "id"))
+    spokes = rows.select("centre", "id").distinct().join(sets.toDF("centre", "left"), "centre").join(sets.toDF("id", "right"), "id")
+    near = spokes.select("centre", "id", F.size(F.array_intersect("left", "right")).alias("near"))
+    return cut_lineage(rows.join(near, ["centre", "id"]).withColumn("far", F.col("common") - F.col("near")))
+
+
+def _pairs_across(rows: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) of different components that may share enough, given the result of _able_to_link()."""
+    rows = rows.join(rows.groupBy("id").agg(F.collect_set("bucket").alias("buckets")), "id").select("bucket", "id", "part", "main", "n", "near", "far", "buckets")
+    # One of the two always lies outside the centre's component; if both do, the smaller id comes first.
+    outside = rows.where("part != main").toDF("bucket", *[f"{c}_a" for c in rows.columns[1:]])
+    most = F.least("near_a", "near") + F.least("far_a", "far")
+    pairs = outside.join(rows, "bucket").where(
+        (F.col("part_a") != F.col("part")) & ((F.col("part") == F.col("main")) | (F.col("id_a") < F.col("id")))
+        & (most * 100 >= (F.col("n_a") + F.col("n") - most) * percent)
+        # A pair that shares several buckets is compared in the first of them only.
+        & (F.array_min(F.array_intersect("buckets_a", "buckets")) == F.col("bucket"))
+    )
+    return pairs.select(F.col("id_a").alias("a"), F.col("id").alias("b"))
+
+
 def near_duplicates(documents: DataFrame, percent: int = 85, width: int = 5) -> DataFrame:
     """Groups of near duplicates: one row per document.
 
@@ -121,16 +161,18 @@ def near_duplicates(documents: DataFrame, percent: int = 85, width: int = 5) ->
     1. In every bucket, each document is compared with a central one only, the
        one that meets most others over all bands. The sketches' joint estimate
        drops clear misses and full sets confirm the links.
-    2. Buckets that are then still in several components are compared pair by
-       pair across components. Runs that no other such document has bound what a
-       pair can share, which rules out most pairs by a comparison of counts.
+    2. Buckets that are then still in several components are compared across
+       components. What a pair can share is bounded by the runs that each has in
+       common with the central document and by its other runs that occur
+       elsewhere. This rules out nearly all pairs by a comparison of counts.
 
     Two linked documents share no band with a chance of about 1 in 20,000 at
     80 per cent and of 1 in 2 million at 85.
 
     A doc_id names one document; rows that repeat it belong together. Rows
     without a doc_id are linked with nothing and kept, with a null component_id.
-    Other columns are ignored. An empty table gives an empty result.
+    Ids are whole numbers. Other columns are ignored. An empty table gives an
+    empty result.
     """
     texts = documents.select("doc_id", "text")
     sketches = cut_lineage(
@@ -162,27 +204,15 @@ def near_duplicates(documents: DataFrame, percent: int = 85, width: int = 5) ->
     meets = members.groupBy("id").agg(F.sum("n_bucket").alias("meets"))
     placed = members.join(meets, "id")
     central = placed.groupBy("bucket").agg(F.max(F.struct("meets", (-F.col("id")).alias("id"))).alias("best"))
-    spokes = placed.join(central.select("bucket", (-F.col("best.id")).alias("a")), "bucket")
-    links = cut_lineage(confirmed(spokes.select("a", F.col("id").alias("b")).where("a != b").distinct()))
+    centres = cut_lineage(central.select("bucket", (-F.col("best.id")).alias("centre")))
+    spokes = members.join(centres, "bucket").select(F.col("centre").alias("a"), F.col("id").alias("b"))
+    links = cut_lineage(confirmed(spokes.where("a != b").distinct()))
 
     parts = connected_components(links)
     labelled = members.join(parts, members["id"] == parts["node"], "left").select("bucket", "id", F.coalesce("component", "id").alias("part"))
-    split = labelled.groupBy("bucket").agg(F.min("part").alias("p"), F.max("part").alias("q")).where("p != q").select("bucket")
-    open_rows = cut_lineage(labelled.join(split, "bucket"))
-    open_sets = sets.join(open_rows.select("id").distinct(), "id").select("id", F.explode("shingles").alias("shingle"))
-    shared = open_sets.groupBy("shingle").agg(F.count("*").alias("n_docs")).where("n_docs > 1")
-    reach = open_sets.join(shared, "shingle").groupBy("id").agg(F.count("*").alias("common"))
-    reach = reach.join(nodes.select("id", "n"), "id").where(F.col("common") * 100 >= F.col("n") * percent)
-    able = open_rows.join(reach, "id").join(open_rows.groupBy("id").agg(F.collect_set("bucket").alias("buckets")), "id")
-    able = able.select("bucket", "id", "part", "common", "n", "buckets")
-    most = F.least("common", "common2")
-    # A pair that shares several buckets is compared in the first of them only.
-    across = able.join(able.toDF("bucket", "id2", "part2", "common2", "n2", "buckets2"), "bucket").where(
-        (F.col("id") < F.col("id2")) & (F.col("part") != F.col("part2"))
-        & (most * 100 >= (F.col("n") + F.col("n2") - most) * percent)
-        & (F.array_min(F.array_intersect("buckets", "buckets2")) == F.col("bucket"))
-    )
-    rest = cut_lineage(confirmed(across.select(F.col("id").alias("a"), F.col("id2").alias("b"))))
+    main = centres.join(parts, centres["centre"] == parts["node"], "left").select("bucket", "centre", F.coalesce("component", "centre").alias("main"))
+    able = _able_to_link(labelled.join(main, "bucket"), sets, percent)
+    rest = cut_lineage(confirmed(_pairs_across(able, percent)))
     if not rest.isEmpty():
         parts = connected_components(links.union(rest))
 
