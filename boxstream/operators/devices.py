@@ -138,3 +138,20 @@ def field_rows(
     are carried along and placed after the value.
     """
     return df.selectExpr(*stack_fields(ids, fields, lambda q, _: f"CAST({q} AS STRING)", after, field, value))
+
+
+def changed_fields(current: DataFrame, winners: DataFrame, fields: Sequence[str] = STORED_FIELDS) -> DataFrame:
+    """The fields that an upsert of `winners`, one event per key, changes in the `current` table.
+
+    Result: row_key, field, change, old_value and new_value as text. A key that
+    `current` lacks is 'inserted' with all its fields; a known one is 'updated'
+    in those whose old and new text differ. Rows of either side move once, to
+    the partition of their key.
+    """
+    old = current.select(F.col("row_key").alias("_key"), *[F.col(f).alias(f"_old_{f}") for f in fields])
+    both = winners.select("row_key", *fields).join(old, F.col("row_key") == F.col("_key"), "left")
+    known = both.withColumn("change", F.when(F.col("_key").isNull(), "inserted").otherwise("updated"))
+    values = ", ".join(f"'{f}', CAST({_quoted('_old_' + f)} AS STRING), CAST({_quoted(f)} AS STRING)" for f in fields)
+    rows = known.selectExpr("row_key", "change", f"stack({len(fields)}, {values}) AS (field, old_value, new_value)")
+    differs = (F.col("change") == "inserted") | ~F.col("old_value").eqNullSafe(F.col("new_value"))
+    return rows.where(differs).select("row_key", "field", "change", "old_value", "new_value")

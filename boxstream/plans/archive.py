@@ -11,7 +11,9 @@ from boxstream.operators.infer import infer_field_kinds
 from boxstream.operators.volume import count_lines as count_archive_lines, volume_by_batch, volume_report
 from boxstream.schema import STORED_FIELDS
 from boxstream.session import new_work_dir
+from boxstream.sinks.archive import compact_by_day
 from boxstream.sinks.report import append_report, deliver_report
+from boxstream.sinks.tables import write_table
 from boxstream.sources.tables import read_table
 
 ARCHIVE = "archive_lines"
@@ -54,7 +56,8 @@ def report_archive_volume(
     The report is appended to `report_log` (a fresh folder under the work
     root when not given) and handed to `deliver` when one is supplied.
     """
-    report = volume_report(archive_lines(spark, folder), data_hash, data_type)
+    # Written once, so that the log, the delivery and the result share one count.
+    report = write_table(volume_report(archive_lines(spark, folder), data_hash, data_type), new_work_dir(spark, "volume-report"))
     append_report(report, report_log or new_work_dir(spark, "volume-reports"))
     if deliver is not None:
         deliver_report(report, deliver)
@@ -68,6 +71,11 @@ FROM archive_lines
 """
 
 
+def compact_archive(spark: SparkSession, folder: str) -> DataFrame:
+    """The archive's folders per minute merged into one per UTC day, read back."""
+    return compact_by_day(archive_lines(spark, folder), new_work_dir(spark, "archive"))
+
+
 def infer_json_schema(spark: SparkSession, folder: str) -> DataFrame:
     """Field names and JSON value kinds found in the archive's object and array-of-object lines."""
     return infer_field_kinds(archive_lines(spark, folder))

@@ -10,6 +10,7 @@ from boxstream.operators.cells import encoded_rows, to_cells
 from boxstream.operators.devices import (
     ARRIVAL_ORDER,
     ROW_ORDER,
+    changed_fields,
     device_rows,
     field_rows,
     latest_per_key,
@@ -90,6 +91,11 @@ def upsert_effects(spark: SparkSession, folder: str) -> DataFrame:
     return quality.upsert_effects(device_state(spark, folder), accepted(spark, folder))
 
 
+def device_change_feed(spark: SparkSession, folder: str) -> DataFrame:
+    """The fields of device_state that a merge of the topic's accepted events changes, with old and new value."""
+    return changed_fields(device_state(spark, folder), latest_per_key(accepted(spark, folder)))
+
+
 def upsert_after_committed_offsets(spark: SparkSession, folder: str, group_id: str = "device-ingest") -> DataFrame:
     """Merge only the records past the group's stored positions into device_state.
 

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from boxstream.operators.events import RECORD_ID, classify_events, distinct_records, topic_records
+from boxstream.operators.events import RECORD_ID, classify_events, topic_records
+from boxstream.streaming.held import held_records
 
 VIEW = "batch_events"
 
@@ -16,12 +17,13 @@ DEFAULT_SQL = f"SELECT status, count(*) AS events FROM {VIEW} GROUP BY status"
 
 def run_sql_on_batch(batch: DataFrame, batch_id: int, out: str, sql: str) -> None:
     """Parse the batch, register it as a view in the batch's own session and store the SQL result."""
-    if batch.isEmpty():
-        return
-    events = classify_events(distinct_records(batch).select(*RECORD_ID, "timestamp", "value"))
-    events.createOrReplaceTempView(VIEW)
-    result = events.sparkSession.sql(sql)
-    result.write.mode("overwrite").parquet(f"{out}/results/batch_id={batch_id}")
+    with held_records(batch) as records:
+        if records is None:
+            return
+        events = classify_events(records.select(*RECORD_ID, "timestamp", "value"))
+        events.createOrReplaceTempView(VIEW)
+        result = events.sparkSession.sql(sql)
+        result.write.mode("overwrite").parquet(f"{out}/results/batch_id={batch_id}")
 
 
 def start_sql_over_batches(messages: DataFrame, out: str, sql: str | None = None,

@@ -31,11 +31,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from boxstream.files import file_system, has_entries, path_exists
 from boxstream.functions.keys import device_key
 from boxstream.functions.text import split_payload_lines
 from boxstream.operators.devices import ARRIVAL_ORDER, ROW_ORDER, latest_per_key
-from boxstream.operators.events import REJECT_STATUSES, RECORD_ID, classify_events, distinct_records, topic_records
+from boxstream.operators.events import REJECT_STATUSES, RECORD_ID, classify_events, topic_records
 from boxstream.schema import STORED_FIELDS
+from boxstream.streaming.held import held_records
 
 DEFAULT_INTERVAL = "60 seconds"
 
@@ -74,26 +76,10 @@ class IngestLayout:
         return f"{getattr(self, kind)}/batch_id={batch_id}"
 
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
-
-
-def path_exists(spark: SparkSession, path: str) -> bool:
-    fs, p = _fs(spark, path)
-    return bool(fs.exists(p))
-
-
-def _has_entries(spark: SparkSession, path: str) -> bool:
-    fs, p = _fs(spark, path)
-    return bool(fs.exists(p)) and len(fs.listStatus(p)) > 0
-
-
 def check_can_start(spark: SparkSession, layout: IngestLayout) -> None:
     """Refuse to start when batch outputs exist but their checkpoint does not."""
     outputs = [layout.archive, layout.rejects, layout.changes, layout.batches]
-    if any(_has_entries(spark, p) for p in outputs) and not _has_entries(spark, layout.checkpoint):
+    if any(has_entries(spark, p) for p in outputs) and not has_entries(spark, layout.checkpoint):
         raise RuntimeError(
             f"outputs under {layout.root} exist without their checkpoint {layout.checkpoint}; "
             "a new checkpoint would restart batch ids and overwrite earlier batches"
@@ -150,27 +136,27 @@ def process_batch(
 ) -> None:
     """Write one micro-batch to every sink, or nothing when it is empty.
 
-    The batch is persisted so the sinks share one read of the source; copies
-    of a record inside the batch are dropped.
+    Copies of a record inside the batch are dropped. Events are parsed once for
+    all sinks.
     """
-    held = batch.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        if held.isEmpty():
+    if unknown := set(steps) - {"archive", "rejects", "changes", "log"}:
+        raise ValueError(f"unknown ingest steps {sorted(unknown)}")
+    with held_records(batch) as records:
+        if records is None:
             return
-        records = distinct_records(held)
-        events = None
-        for step in steps:
-            if step == "archive":
-                write_archive(records, layout, batch_id)
-            elif step in ("rejects", "changes"):
-                events = events if events is not None else batch_events(records, required)
-                (write_rejects if step == "rejects" else write_changes)(events, layout, batch_id)
-            elif step == "log":
-                write_batch_log(records, layout, batch_id)
-            else:
-                raise ValueError(f"unknown ingest step {step!r}")
-    finally:
-        held.unpersist()
+        if "archive" in steps:
+            write_archive(records, layout, batch_id)
+        if "rejects" in steps or "changes" in steps:
+            events = batch_events(records, required).where("status != 'blank'").persist(StorageLevel.MEMORY_AND_DISK)
+            try:
+                if "rejects" in steps:
+                    write_rejects(events, layout, batch_id)
+                if "changes" in steps:
+                    write_changes(events, layout, batch_id)
+            finally:
+                events.unpersist()
+        if "log" in steps:
+            write_batch_log(records, layout, batch_id)
 
 
 def start_ingest(
@@ -214,6 +200,47 @@ def read_archive(spark: SparkSession, layout: IngestLayout) -> DataFrame:
     return archive.join(done, "batch_id", "left_semi").select(F.col("batch_id").cast("bigint"), "value")
 
 
+def _folders(spark: SparkSession, path: str) -> set[int]:
+    """Numbers of the batches that have a folder below `path`."""
+    fs, p = file_system(spark, path)
+    names = [status.getPath().getName() for status in fs.listStatus(p)] if fs.exists(p) else []
+    return {int(name.split("=", 1)[1]) for name in names if name.startswith("batch_id=")}
+
+
+def check_archive(spark: SparkSession, layout: IngestLayout) -> None:
+    """Raise an error unless every logged batch has its archive folder and every folder its log entry.
+
+    A folder without an entry is what a run leaves that stopped inside a batch;
+    the restarted job writes it again. A logged batch without its folder has lost
+    data. Only names of folders are compared, one for each batch.
+    """
+    archived, logged = _folders(spark, layout.archive), _folders(spark, layout.batches)
+    if archived != logged:
+        raise RuntimeError(
+            f"archive and batch log under {layout.root} differ: logged batches without a folder "
+            f"{sorted(logged - archived)}, folders without a log entry {sorted(archived - logged)}"
+        )
+
+
+def batch_outputs(spark: SparkSession, root: str, batches: int) -> DataFrame:
+    """What each of the first `batches` batches left behind: one row per batch, empty ones included.
+
+    Result: batch_id, has_archive, archive_lines, rejects, devices (row keys with
+    an accepted event) and log_entries.
+    """
+    layout = IngestLayout(root)
+    archived = sorted(_folders(spark, layout.archive))
+    counts = spark.range(batches).select(F.col("id").alias("batch_id"), F.col("id").isin(archived).alias("has_archive"))
+    for name, path in (("archive_lines", layout.archive), ("rejects", layout.rejects), ("devices", layout.changes), ("log_entries", layout.batches)):
+        if not has_entries(spark, path):
+            counts = counts.withColumn(name, F.lit(0).cast("long"))
+            continue
+        rows = spark.read.text(path) if path == layout.archive else spark.read.parquet(path)
+        per_batch = rows.groupBy(F.col("batch_id").cast("long").alias("batch_id")).agg(F.count("*").alias(name))
+        counts = counts.join(per_batch, "batch_id", "left").withColumn(name, F.coalesce(name, F.lit(0)))
+    return counts
+
+
 def read_rejects(spark: SparkSession, layout: IngestLayout) -> DataFrame:
     """Rejected events of logged batches."""
     rejects = spark.read.parquet(layout.rejects)
@@ -221,7 +248,7 @@ def read_rejects(spark: SparkSession, layout: IngestLayout) -> DataFrame:
 
 
 def _latest_snapshot(spark: SparkSession, layout: IngestLayout) -> tuple[str, int] | None:
-    fs, p = _fs(spark, layout.snapshots)
+    fs, p = file_system(spark, layout.snapshots)
     if not fs.exists(p):
         return None
     best = None
@@ -271,12 +298,14 @@ def read_device_table(spark: SparkSession, root: str, initial: DataFrame | None
     return _table_rows(spark, root, initial).select("row_key", *STORED_FIELDS, *ROW_ORDER)
 
 
-def compact(spark: SparkSession, root: str, initial: DataFrame | None = None) -> str | None:
+def compact(spark: SparkSession, root: str, initial: DataFrame | None) -> str | None:
     """Save the current device table as the next snapshot; returns its folder.
 
     The snapshot goes to a new folder named for the last batch it covers and
     counts only once its _SUCCESS marker exists, so readers never see a
-    half-written table.
+    half-written table. `initial` is the table that the ingest started from,
+    None if there was none: it becomes part of the snapshot, and readers no
+    longer look at it.
     """
     layout = IngestLayout(root)
     last = logged_batches(spark, layout).agg(F.max("batch_id").alias("m")).first()["m"]

@@ -126,3 +126,19 @@ def _one_batch(spark, messages):
     root = new_work_dir(spark, "ingest")
     I.process_batch(messages, 0, I.IngestLayout(root))
     return root
+
+
+def test_processing_time_batches_are_logged(spark, small):
+    log = streams.micro_batches(spark, small, interval="0 seconds").collect()
+    records = read_table(spark, small, "device_messages").where("value IS NOT NULL").select("topic", "partition", "offset").distinct().count()
+    assert [r.batch_id for r in log] == [0] and log[0].records == records and log[0].batch_ms > 0
+
+
+def test_a_batch_is_parsed_once(spark, small, monkeypatch):
+    """Events are held for the reject and change tables, so no plan of either holds a parser above the held rows."""
+    plans = []
+    for name in ("write_rejects", "write_changes"):
+        original = getattr(I, name)
+        monkeypatch.setattr(I, name, lambda events, *a, f=original: (plans.append(events._jdf.queryExecution().withCachedData().toString()), f(events, *a)))
+    I.process_batch(I.stamped_records(read_table(spark, small, "device_messages")), 0, I.IngestLayout(new_work_dir(spark, "ingest")))
+    assert len(plans) == 2 and all(p.startswith("InMemoryRelation") for p in plans)
