@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
@@ -66,13 +67,17 @@ class _Searcher:
                 elif self.notice.errors:
                     unsure.add(start)
                 at = text.find(seed, at + 1)
-        found = dict(exact)
+        # Places do not overlap, so only the last one that begins before a match ends can meet it.
+        starts, found = sorted(exact), exact
         slack = self.notice.errors + 1
         for start in sorted(unsure):
             match = self.near.search(text, max(0, start - slack), start + len(self.phrase) + slack)
-            if match and not any(a < match.end() and match.start() < b for a, b, _ in found.values()):
-                found[match.start()] = (match.start(), match.end(), sum(match.fuzzy_counts))
-        return sorted(found.values())
+            if match:
+                at = bisect_left(starts, match.end())
+                if not at or found[starts[at - 1]][1] <= match.start():
+                    starts.insert(at, match.start())
+                    found[match.start()] = (match.start(), match.end(), sum(match.fuzzy_counts))
+        return [found[start] for start in starts]
 
 
 def _scan(notices: Sequence[Notice]):
@@ -89,11 +94,13 @@ def _scan(notices: Sequence[Notice]):
                 if places:
                     data = np.frombuffer(raw, np.uint8)
                     starts, lengths, _ = word_spans(data, np.array([0, len(data)]), PUNCTUATION)
+                    # Where each word begins in the folded text, and how many characters end before each byte.
+                    folded = np.cumsum(lengths + 1) - lengths
+                    characters = np.concatenate([[0], np.cumsum(data & 0xC0 != 0x80)])
                     for notice, start, end, edits in places:
-                        first, last = text.count(b" ", 0, start) - 1, text.count(b" ", 0, end) - 1
-                        begin = len(raw[: starts[first]].decode())
-                        span = raw[starts[first] : starts[last] + lengths[last]].decode()
-                        rows.append({"label": notice.label, "phrase": notice.phrase, "edits": edits, "word": first, "start": begin, "end": begin + len(span)})
+                        first, last = np.searchsorted(folded, [start, end - 1], "right") - 1
+                        begin, finish = characters[[starts[first], starts[last] + lengths[last]]]
+                        rows.append({"label": notice.label, "phrase": notice.phrase, "edits": edits, "word": int(first), "start": int(begin), "end": int(finish)})
                 counts.append(len(words))
                 found.append(rows)
             kind = pa.list_(pa.struct([("label", pa.string()), ("phrase", pa.string()), ("edits", pa.int32()), ("word", pa.int64()), ("start", pa.int64()), ("end", pa.int64())]))
