@@ -1,5 +1,6 @@
 """Change feed, usage reports and the archive by day, against the plain Python model."""
 
+import random
 from collections import Counter, defaultdict
 from datetime import date, datetime, timezone
 
@@ -102,8 +103,9 @@ def test_compacted_archive_has_one_folder_per_day(spark):
 def test_an_incomplete_archive_does_not_count(spark, monkeypatch):
     from boxstream.sinks import archive as module
 
-    # Made up for the test: lines that differ each time they are read stand for lost ones.
-    lines = spark.range(1000).select(F.lit(5).cast("long").alias("batch_ms"), F.lit("x").alias("value")).where(F.expr("uuid() < '8'"))
+    # Made up for the test: lines that come and go with each read stand for lost ones.
+    there = F.udf(lambda _: random.random() < 0.5, "boolean").asNondeterministic()
+    lines = spark.range(1000).select(F.lit(5).cast("long").alias("batch_ms"), F.lit("x").alias("value")).where(there("id"))
     moved = []
     monkeypatch.setattr(module, "rename_folder", lambda *a: moved.append(a))
     with pytest.raises(RuntimeError, match="incomplete: batch 5"):
