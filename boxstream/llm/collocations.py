@@ -12,7 +12,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from boxstream.llm.common import cut_lineage
+from boxstream.llm.common import cut_lineage, frequent_keys, may_be_frequent, short_keys
 from boxstream.llm.phrase_index import PhraseIndex, Phrases
 from boxstream.llm.text_arrays import all_bytes, mix, word_hashes, word_spans
 
@@ -23,8 +23,9 @@ SEPARATORS[[9, 32]] = True
 
 # Bytes of text that one index covers.
 SHARD_BYTES = 1 << 22
-# Slots of the filters for frequent phrases. They bound what is broadcast, at one bit each.
-SLOTS = 1 << 26
+
+# Shares in which the phrases of a language are ranked.
+SHARES = 16
 
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
@@ -79,18 +80,12 @@ class _Shard:
         return pa.LargeStringArray.from_buffers(len(at), pa.py_buffer(ends.astype(np.int64)), pa.py_buffer(_LOWER[self.data[source]]))
 
 
-def _passes(keys: np.ndarray, slots: np.ndarray) -> np.ndarray:
-    """True for keys whose bit is set."""
-    slot = (keys & np.uint64(SLOTS - 1)).astype(np.int64)
-    return (slots[slot >> 3] >> (slot & 7).astype(np.uint8) & 1).astype(bool)
-
-
 def _frequent(shard: _Shard, filters: list[Broadcast], longest: int) -> Iterator[tuple[Phrases, np.ndarray]]:
     """Phrases of 1 word, 2 words and so on, with the numbers of their first words.
 
     A phrase is left out if a shorter phrase in it is rare in the whole corpus.
     """
-    common = _passes(shard.keys, filters[0].value)
+    common = may_be_frequent(shard.keys, filters[0].value)
     _, number = np.unique(shard.keys[common], return_inverse=True)
     # A gap stands before every piece, in place of every rare word and at the end.
     place = np.arange(len(shard.keys)) + np.cumsum(shard.begins)
@@ -107,10 +102,10 @@ def _frequent(shard: _Shard, filters: list[Broadcast], longest: int) -> Iterator
             return
         phrases = index.extend(phrases)
         if phrases.words > 2:
-            last_part = _passes(shard.phrase_keys(word[phrases.at] + 1, phrases.words - 1), filters[phrases.words - 2].value)
+            last_part = may_be_frequent(shard.phrase_keys(word[phrases.at] + 1, phrases.words - 1), filters[phrases.words - 2].value)
             phrases = phrases.where(last_part)
-        if phrases.words <= len(filters):
-            phrases = phrases.where(_passes(shard.phrase_keys(word[phrases.at], phrases.words), filters[phrases.words - 1].value))
+        if phrases.words <= len(filters):  # Not yet known for the phrases that are being counted.
+            phrases = phrases.where(may_be_frequent(shard.phrase_keys(word[phrases.at], phrases.words), filters[phrases.words - 1].value))
 
 
 def _scan(read):
@@ -130,13 +125,13 @@ def _scan(read):
 
 def _count_words(shard: _Shard, names: pa.Array) -> Iterator[pa.RecordBatch]:
     keys, at, counts = np.unique(shard.keys, return_index=True, return_counts=True)
-    yield pa.RecordBatch.from_arrays([names.take(pa.array(shard.lang[at])), pa.array(keys.view(np.int64)), pa.array(counts)], names=["lang", "key", "n"])
+    yield pa.RecordBatch.from_arrays([names.take(pa.array(shard.lang[at])), short_keys(keys), pa.array(counts)], names=["lang", "key", "n"])
 
 
 def _count_phrases(filters: list[Broadcast], words: int):
     def read(shard: _Shard, names: pa.Array) -> Iterator[pa.RecordBatch]:
         *_, (phrases, at) = _frequent(shard, filters, words)
-        yield pa.RecordBatch.from_arrays([pa.array(shard.phrase_keys(at, words).view(np.int64)), pa.array(phrases.counts)], names=["key", "n"])
+        yield pa.RecordBatch.from_arrays([short_keys(shard.phrase_keys(at, words)), pa.array(phrases.counts)], names=["key", "n"])
 
     return read
 
@@ -151,17 +146,6 @@ def _read_phrases(filters: list[Broadcast], longest: int):
     return read
 
 
-def _slots(counts: DataFrame, least: int) -> Broadcast:
-    """A filter that every key with a total of at least `least` passes, at one bit a slot, sent to all executors."""
-    slot = F.col("key").bitwiseAND(SLOTS - 1) + 1
-    keys = counts.groupBy("key").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
-    parts = keys.groupBy(F.bitmap_bucket_number(slot).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("bits"))
-    slots = np.zeros(SLOTS // 8, np.uint8)
-    for part, bits in parts.toLocalIterator():
-        slots[(part - 1) * len(bits) : part * len(bits)] = np.frombuffer(bits, np.uint8)
-    return counts.sparkSession.sparkContext.broadcast(slots)
-
-
 def count_phrases(documents: DataFrame, longest: int = 3, least: int = 10) -> tuple[DataFrame, DataFrame]:
     """All phrases of up to `longest` words that occur at least `least` times in a language, and the words in each.
 
@@ -176,11 +160,11 @@ def count_phrases(documents: DataFrame, longest: int = 3, least: int = 10) -> tu
     that may be frequent are read with their text and counted exactly.
     """
     texts = documents.select("text", F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang"))
-    words = cut_lineage(texts.mapInArrow(_scan(_count_words), "lang string, key long, n long").groupBy("lang", "key").agg(F.sum("n").alias("n")))
+    words = cut_lineage(texts.mapInArrow(_scan(_count_words), "lang string, key int, n long").groupBy("lang", "key").agg(F.sum("n").alias("n")))
     totals = words.groupBy("lang").agg(F.sum("n").alias("n"))
-    filters = [_slots(words, least)]
-    for size in range(2, longest):
-        filters.append(_slots(texts.mapInArrow(_scan(_count_phrases(filters[:], size)), "key long, n long"), least))
+    filters = [frequent_keys(words, least)]
+    for size in range(2, longest + 1):
+        filters.append(frequent_keys(texts.mapInArrow(_scan(_count_phrases(filters[:], size)), "key int, n long"), least))
     found = texts.mapInArrow(_scan(_read_phrases(filters, longest)), "lang string, phrase string, words int, n long")
     return found.groupBy("lang", "phrase", "words").agg(F.sum("n").alias("n")).where(F.col("n") >= least), totals
 
@@ -220,6 +204,9 @@ def collocations(documents: DataFrame, longest: int = 3, least: int = 10, within
     inside = inside.groupBy("lang", "phrase").agg(F.max("a").alias("longer"))
     kept = scored.join(inside, ["lang", "phrase"], "left").where(F.coalesce(F.col("longer") * 100 < F.col("a") * within, F.lit(True)))
 
-    order = Window.partitionBy("lang").orderBy(F.desc("cut.score"), F.desc("a"), "phrase")
-    best = kept.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top)
+    order = [F.desc("cut.score"), F.desc("a"), F.col("phrase")]
+    # The first of each share of a language's phrases come first, so that no task ranks all of them.
+    share = Window.partitionBy("lang", F.pmod(F.xxhash64("phrase"), F.lit(SHARES))).orderBy(*order)
+    best = kept.withColumn("rank", F.row_number().over(share)).where(F.col("rank") <= top)
+    best = best.withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy(*order))).where(F.col("rank") <= top)
     return best.join(F.broadcast(totals), "lang").select("lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "cut.l", "cut.r", "n", "cut.score")

@@ -6,8 +6,9 @@ import pickle
 from collections.abc import Callable, Iterator
 from typing import Any
 
+import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
+from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -16,6 +17,8 @@ from boxstream.session import work_root
 # Slots that row filters hash ids into. The slot list is broadcast, so this
 # bounds its size: at most 2^20 rows of 8 bytes, whatever the data holds.
 SLOTS = 1 << 20
+# Bits of a filter for frequent keys, which bound its size to 8 MB.
+FILTER_BITS = 1 << 26
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
@@ -29,12 +32,20 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def unused_name(df: DataFrame, name: str) -> str:
+    """`name`, after as many underscores as make it differ from all columns of df."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name = "_" + name
+    return name
+
+
 def _slot(key: Column) -> Column:
     return F.pmod(F.xxhash64(key), F.lit(SLOTS))
 
 
-def _slots_of(keys: DataFrame) -> DataFrame:
-    return F.broadcast(keys.select(_slot(F.col(keys.columns[0])).alias("_slot")).distinct())
+def _slots_of(keys: DataFrame, name: str) -> DataFrame:
+    return F.broadcast(keys.select(_slot(F.col(keys.columns[0])).alias(name)).distinct())
 
 
 def rows_that_may_match(df: DataFrame, key: Column, keys: DataFrame) -> DataFrame:
@@ -45,7 +56,8 @@ def rows_that_may_match(df: DataFrame, key: Column, keys: DataFrame) -> DataFram
     join on the few rows left has to follow. With far more keys than slots
     every row passes and the exact join does all the work.
     """
-    return df.withColumn("_slot", _slot(key)).join(_slots_of(keys), "_slot", "left_semi").drop("_slot")
+    slot = unused_name(df, "slot")
+    return df.withColumn(slot, _slot(key)).join(_slots_of(keys, slot), slot, "left_semi").drop(slot)
 
 
 def drop_rows(df: DataFrame, ids: DataFrame, doc_id: str = "doc_id") -> DataFrame:
@@ -54,12 +66,38 @@ def drop_rows(df: DataFrame, ids: DataFrame, doc_id: str = "doc_id") -> DataFram
     Only rows that share a slot with a dropped id are shuffled for the exact
     comparison, so wide rows that clearly stay are passed through in place.
     """
-    ids = cut_lineage(ids.select(F.col(doc_id).alias("_id")).where("_id IS NOT NULL"))
-    slotted = df.withColumn("_slot", _slot(F.col(doc_id)))
-    slots = _slots_of(ids)
-    clear = slotted.join(slots, "_slot", "left_anti").drop("_slot")
-    unclear = slotted.join(slots, "_slot", "left_semi").drop("_slot")
-    return clear.unionByName(unclear.join(ids, F.col(doc_id) == F.col("_id"), "left_anti"))
+    slot, dropped = unused_name(df, "slot"), unused_name(df, "dropped")
+    ids = cut_lineage(ids.select(F.col(doc_id).alias(dropped)).where(F.col(dropped).isNotNull()))
+    slotted = df.withColumn(slot, _slot(F.col(doc_id)))
+    slots = _slots_of(ids, slot)
+    clear = slotted.join(slots, slot, "left_anti").drop(slot)
+    unclear = slotted.join(slots, slot, "left_semi").drop(slot)
+    return clear.unionByName(unclear.join(ids, F.col(doc_id) == F.col(dropped), "left_anti")).select(*[F.col(f"`{c}`") for c in df.columns])
+
+
+def short_keys(keys: np.ndarray) -> pa.Array:
+    """The lower half of 64-bit keys, for frequent_keys(). Keys that then coincide are counted together, which loses no frequent one."""
+    return pa.array(keys.astype(np.uint32).view(np.int32))
+
+
+def frequent_keys(counts: DataFrame, least: int) -> Broadcast:
+    """A filter that every key with a total of at least `least` passes, sent to all executors.
+
+    `counts` has key, as short_keys() gives it, and n. Each key sets one bit.
+    """
+    bit = F.col("key").bitwiseAND(FILTER_BITS - 1) + 1
+    keys = counts.groupBy("key").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
+    parts = keys.groupBy(F.bitmap_bucket_number(bit).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits"))
+    found = np.zeros(FILTER_BITS // 8, np.uint8)
+    for part, bits in parts.toLocalIterator():
+        found[(part - 1) * len(bits) : part * len(bits)] = np.frombuffer(bits, np.uint8)
+    return counts.sparkSession.sparkContext.broadcast(found)
+
+
+def may_be_frequent(keys: np.ndarray, found: np.ndarray) -> np.ndarray:
+    """True for 64-bit keys that pass the filter: all frequent ones and a few others."""
+    bit = (keys & np.uint64(FILTER_BITS - 1)).astype(np.int64)
+    return (found[bit >> 3] >> (bit & 7).astype(np.uint8) & 1).astype(bool)
 
 
 def amount_before(df: DataFrame, group: list[str], position: str, tie: str, amount: str, into: str, rows_per_bin: int = 2000) -> DataFrame:
@@ -112,11 +150,18 @@ def training_sample(documents: DataFrame, labelled: DataFrame, per_label: int) -
     rows, so only the chosen texts leave their partition. The result is small
     enough for one machine: per_label rows for each label.
     """
-    order = Window.partitionBy("label").orderBy(F.xxhash64("doc_id"), "doc_id")
     usable = labelled.where(F.col("label").isNotNull() & F.col("doc_id").isNotNull() & ~held_out())
-    chosen = usable.select("doc_id", "label").distinct().withColumn("_n", F.row_number().over(order)).where(F.col("_n") <= per_label)
+    # Ids are taken in order of their hash. Counts per range of hashes tell which ranges hold
+    # the first per_label ids, so that no task has to order all ids of a common label.
+    hashed = usable.select("doc_id", "label").distinct().withColumn("_hash", F.xxhash64("doc_id")).withColumn("_range", F.shiftright("_hash", 52))
+    before = F.sum("_n").over(Window.partitionBy("label").orderBy("_range").rowsBetween(Window.unboundedPreceding, -1))
+    ranges = hashed.groupBy("label", "_range").agg(F.count("*").alias("_n")).withColumn("_before", before)
+    needed = F.broadcast(ranges.where(F.coalesce("_before", F.lit(0)) < per_label).select("label", "_range"))
+    order = Window.partitionBy("label").orderBy("_hash", "doc_id")
+    first = hashed.join(needed, ["label", "_range"]).withColumn("_n", F.row_number().over(order)).where(F.col("_n") <= per_label)
+    chosen = first.select("doc_id", "label")
     texts = documents.select("doc_id", "text").where("text IS NOT NULL")
-    return texts.join(F.broadcast(chosen.drop("_n")), "doc_id")
+    return texts.join(F.broadcast(chosen), "doc_id")
 
 
 def fit(sample: DataFrame, train: Callable[[pa.Array, list], Any]) -> Any:

@@ -6,10 +6,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from boxstream.llm.common import cut_lineage, rows_that_may_match
+from boxstream.llm.common import cut_lineage, frequent_keys, may_be_frequent, rows_that_may_match, short_keys
 from boxstream.llm.components import connected_components
 from boxstream.llm.set_sketch import REGISTERS, joint_similarity, sketch_sets
 from boxstream.llm.text_arrays import WHITE_SPACE, mix, run_hashes, text_groups, word_hashes, word_spans
@@ -104,7 +106,27 @@ def _likely(threshold: float):
     return run
 
 
-def _able_to_link(rows: DataFrame, sets: DataFrame, percent: int, rounds: int = 3) -> DataFrame:
+def _count_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How many sets have each shingle."""
+    for batch in batches:
+        keys, counts = np.unique(batch.column("shingles").flatten().to_numpy().view(np.uint64), return_counts=True)
+        yield pa.RecordBatch.from_arrays([short_keys(keys), pa.array(counts)], names=["key", "n"])
+
+
+def _count_common(common: Broadcast):
+    """The size of each set and how many of its shingles pass the filter."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sizes = pc.list_value_length(batch.column("shingles")).to_numpy()
+            passed = may_be_frequent(batch.column("shingles").flatten().to_numpy().view(np.uint64), common.value)
+            before = np.concatenate([[0], np.cumsum(passed)])[np.concatenate([[0], np.cumsum(sizes)])]
+            yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(sizes.astype(np.int64)), pa.array(np.diff(before))], names=["id", "n", "common"])
+
+    return run
+
+
+def _able_to_link(rows: DataFrame, sets: DataFrame, percent: int, rounds: int = 2) -> DataFrame:
     """Documents that may have links to other components of their buckets.
 
     `rows` has bucket, id, part (its component), centre and main (the component
@@ -119,11 +141,13 @@ def _able_to_link(rows: DataFrame, sets: DataFrame, percent: int, rounds: int =
         split = rows.groupBy("bucket").agg(F.min("part").alias("p"), F.max("part").alias("q")).where("p != q")
         pool = rows.join(split, "bucket", "left_semi").select("bucket", "id", "part", "centre", "main")
         # The centres stay, so that every shingle shared with one counts as common.
-        ids = pool.select("id").union(pool.select("centre")).distinct()
-        shingles = cut_lineage(sets.join(ids, "id")).select("id", F.size("shingles").alias("n"), F.explode("shingles").alias("shingle"))
-        shared = shingles.groupBy("shingle").agg(F.count("*").alias("n_docs")).where("n_docs > 1")
-        reach = shingles.join(shared, "shingle").groupBy("id", "n").agg(F.count("*").alias("common"))
+        ids = pool.select("id").union(pool.select("centre"))
+        sets = cut_lineage(rows_that_may_match(sets, F.col("id"), ids))
+        common = frequent_keys(sets.select("shingles").mapInArrow(_count_shingles, "key int, n long"), 2)
+        reach = sets.mapInArrow(_count_common(common), "id long, n long, common long")
         rows = cut_lineage(pool.join(reach.where(F.col("common") * 100 >= F.col("n") * percent), "id"))
+        common.unpersist()
+    sets = cut_lineage(rows_that_may_match(sets, F.col("id"), rows.select("id").union(rows.select("centre"))))
     spokes = rows.select("centre", "id").distinct().join(sets.toDF("centre", "left"), "centre").join(sets.toDF("id", "right"), "id")
     near = spokes.select("centre", "id", F.size(F.array_intersect("left", "right")).alias("near"))
     return cut_lineage(rows.join(near, ["centre", "id"]).withColumn("far", F.col("common") - F.col("near")))

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from boxstream.llm.chat_format import chat_digests, format_chats, parse_chat
-from boxstream.llm.common import amount_before, drop_rows, share_below
+from boxstream.llm.common import amount_before, drop_rows, share_below, training_sample
 from boxstream.llm.components import connected_components
 from boxstream.llm.decontaminate import benchmark_matches
 from boxstream.llm.exact_dedup import exact_groups
@@ -131,6 +131,16 @@ def test_near_duplicates_equal_brute_force(spark):
     assert [got[i].n_shingles for i in range(len(texts))] == [len(s) for s in sets]
 
 
+def test_training_sample_is_the_first_by_hash(spark):
+    labelled = spark.range(9000).selectExpr("id AS doc_id", "CASE WHEN id % 9 = 0 THEN 'b' WHEN id % 1000 = 1 THEN 'c' ELSE 'a' END AS label")
+    texts = labelled.selectExpr("doc_id", "'x' AS text")
+    rows = labelled.where("crc32(CAST(doc_id AS STRING)) % 5 != 0").selectExpr("label", "xxhash64(doc_id) AS h", "doc_id").collect()
+    for per_label in (1, 50, 5000):
+        want = {r.doc_id for name in "abc" for r in sorted(r for r in rows if r.label == name)[:per_label]}
+        got = [r.doc_id for r in training_sample(texts, labelled, per_label).collect()]
+        assert set(got) == want and len(got) == len(want)
+
+
 def test_components_of_a_long_chain(spark):
     ids = random.Random(5).sample(range(1000), 40)
     links = spark.createDataFrame([*zip(ids[:30], ids[1:30]), *zip(ids[30:], ids[31:])], "x long, y long")
@@ -249,7 +259,6 @@ def test_phrases_lie_whole_in_a_window():
         assert all(tuple(range(i, i + 17)) in phrases for i in range(start, start + size - 16))
 
 
-@pytest.mark.xfail(reason="about 190 toxic texts are too few: four in five held-out texts come out right")
 def test_toxicity_on_held_out_texts(marked):
     held = [r for r in score_toxicity(*marked).collect() if r.held_out]
     assert sum(r.predicted == (r.doc_id % 3 == 0) for r in held) >= 0.9 * len(held)
