@@ -4,7 +4,11 @@ Each stage takes (spark, docs, folder) and returns the documents it keeps, with
 the columns of `docs`. Its result is written as Parquet and read by the next.
 `folder` holds the tables that stages learn from or compare with.
 
-Rows without a doc_id are kept by every filter, since no decision names them.
+Rows without a doc_id are kept by every filter, since no decision names them. Null
+texts count as empty: the first of them stays when exact copies go, and the mix
+takes none, as it counts words. The mix decides for all rows of a doc_id, or
+without one, together. An empty table gives an empty result. All columns
+of the documents come out as they were.
 """
 
 from __future__ import annotations
@@ -12,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from boxstream.llm.common import drop_rows
+from boxstream.llm.common import drop_rows, unused_name
 from boxstream.llm.decontaminate import benchmark_matches
 from boxstream.llm.exact_dedup import exact_groups
 from boxstream.llm.mixing import letter_share, mix_sources, word_count
@@ -53,11 +57,15 @@ def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 
 def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the documents that the mix of sources takes, with the number of copies to train on."""
+    """Keep the documents that the mix of sources takes, with the number of `copies` to train on.
+
+    A column of that name that docs has already stays, and the new one begins with an underscore.
+    """
     text = F.col("text")
     taken = mix_sources(docs, word_count(text), letter_share(text)).where("copies > 0")
-    copies = taken.groupBy(F.col("doc_id").alias("_id")).agg(F.max("copies").alias("copies"))
-    return docs.drop("copies").join(copies, F.col("doc_id").eqNullSafe(F.col("_id"))).drop("_id")
+    copies, taken_id = unused_name(docs, "copies"), unused_name(docs, "taken_id")
+    counts = taken.groupBy(F.col("doc_id").alias(taken_id)).agg(F.max("copies").alias(copies))
+    return docs.join(counts, F.col("doc_id").eqNullSafe(F.col(taken_id))).drop(taken_id)
 
 
 STAGES = [
