@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from boxstream.operators.archive_hash import data_hash as hash_of_days, day_hashes
 from boxstream.operators.devices import field_rows, latest_rows
 from boxstream.operators.events import accepted_events, classify_events
 from boxstream.operators.infer import infer_field_kinds
@@ -71,6 +72,18 @@ FROM archive_lines
 """
 
 
+def archive_hash(spark: SparkSession, folder: str, report_log: str | None = None, deliver=None) -> DataFrame:
+    """Hashes of the archive per day and as a whole, and a volume report that carries the latter.
+
+    With them the report's receiver can tell whether a copy of the archive is
+    complete and unchanged, and if not, which days differ.
+    """
+    days = write_table(day_hashes(archive_lines(spark, folder)), new_work_dir(spark, "archive-hashes"))
+    whole = hash_of_days(days)
+    report_archive_volume(spark, folder, data_hash=whole, report_log=report_log, deliver=deliver)
+    return days.withColumn("data_hash", F.lit(whole))
+
+
 def compact_archive(spark: SparkSession, folder: str) -> DataFrame:
     """The archive's folders per minute merged into one per UTC day, read back."""
     return compact_by_day(archive_lines(spark, folder), new_work_dir(spark, "archive"))
