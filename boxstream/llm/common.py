@@ -9,7 +9,7 @@ from typing import Any
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast, cloudpickle
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from boxstream.session import work_root
@@ -19,17 +19,28 @@ from boxstream.session import work_root
 SLOTS = 1 << 20
 # Bits of a filter for frequent keys, which bound its size to 8 MB.
 FILTER_BITS = 1 << 26
+# Rows of a few numbers each that one task reads: a few MB.
+NARROW_ROWS = 100_000
 
 
-def cut_lineage(df: DataFrame) -> DataFrame:
+def cut_lineage(df: DataFrame, rows_per_task: int | None = None) -> DataFrame:
     """Compute df once and keep it in the shared folder named by spark.checkpoint.dir.
 
     Later steps read the files, so a lost executor costs no recomputation.
+
+    Every task that shuffles leaves files of its own, however few rows it has. With
+    rows_per_task, later steps read the result in tasks of about that many rows, or
+    in one for each core if that makes more, so that small results in hundreds of
+    partitions do not leave more files than data.
     """
     context = df.sparkSession.sparkContext
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(work_root(df.sparkSession))
-    return df.checkpoint()
+    if rows_per_task is None:
+        return df.checkpoint()
+    seen = Observation()
+    kept = df.observe(seen, F.count("*").alias("rows")).checkpoint()
+    return kept.coalesce(max(context.defaultParallelism, -(-seen.get["rows"] // rows_per_task)))
 
 
 def unused_name(df: DataFrame, name: str) -> str:

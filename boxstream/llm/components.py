@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from boxstream.llm.common import cut_lineage
+from boxstream.llm.common import NARROW_ROWS, cut_lineage
 
 
 def _to_least(links: DataFrame, both_ways: bool) -> DataFrame:
@@ -36,10 +36,11 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     a, b = links.columns
     links = links.select(F.least(a, b).alias("a"), F.greatest(a, b).alias("b")).where("a != b").distinct()
-    links = cut_lineage(links)
+    links = cut_lineage(links, NARROW_ROWS)
     before = None
     while True:
-        links = cut_lineage(_to_least(_to_least(links, True), False))
+        for both_ways in (True, False):
+            links = cut_lineage(_to_least(links, both_ways), NARROW_ROWS)
         now = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if now == before:
             break

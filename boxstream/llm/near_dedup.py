@@ -11,12 +11,14 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from boxstream.llm.common import cut_lineage, frequent_keys, may_be_frequent, rows_that_may_match, short_keys
+from boxstream.llm.common import NARROW_ROWS, cut_lineage, frequent_keys, may_be_frequent, rows_that_may_match, short_keys
 from boxstream.llm.components import connected_components
 from boxstream.llm.set_sketch import REGISTERS, joint_similarity, sketch_sets
 from boxstream.llm.text_arrays import WHITE_SPACE, mix, run_hashes, text_groups, word_hashes, word_spans
 
 BAND = 5
+# Rows with the registers of a set that one task reads: a few MB.
+SKETCH_ROWS = 10_000
 
 
 def _shingle_sets(column: pa.Array, width: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -139,18 +141,18 @@ def _able_to_link(rows: DataFrame, sets: DataFrame, percent: int, rounds: int =
     """
     for _ in range(rounds):
         split = rows.groupBy("bucket").agg(F.min("part").alias("p"), F.max("part").alias("q")).where("p != q")
-        pool = rows.join(split, "bucket", "left_semi").select("bucket", "id", "part", "centre", "main")
+        pool = cut_lineage(rows.join(split, "bucket", "left_semi").select("bucket", "id", "part", "centre", "main"), NARROW_ROWS)
         # The centres stay, so that every shingle shared with one counts as common.
         ids = pool.select("id").union(pool.select("centre"))
         sets = cut_lineage(rows_that_may_match(sets, F.col("id"), ids))
         common = frequent_keys(sets.select("shingles").mapInArrow(_count_shingles, "key int, n long"), 2)
         reach = sets.mapInArrow(_count_common(common), "id long, n long, common long")
-        rows = cut_lineage(pool.join(reach.where(F.col("common") * 100 >= F.col("n") * percent), "id"))
+        rows = cut_lineage(pool.join(reach.where(F.col("common") * 100 >= F.col("n") * percent), "id"), NARROW_ROWS)
         common.unpersist()
     sets = cut_lineage(rows_that_may_match(sets, F.col("id"), rows.select("id").union(rows.select("centre"))))
     spokes = rows.select("centre", "id").distinct().join(sets.toDF("centre", "left"), "centre").join(sets.toDF("id", "right"), "id")
     near = spokes.select("centre", "id", F.size(F.array_intersect("left", "right")).alias("near"))
-    return cut_lineage(rows.join(near, ["centre", "id"]).withColumn("far", F.col("common") - F.col("near")))
+    return cut_lineage(rows.join(near, ["centre", "id"]).withColumn("far", F.col("common") - F.col("near")), NARROW_ROWS)
 
 
 def _pairs_across(rows: DataFrame, percent: int) -> DataFrame:
@@ -206,12 +208,12 @@ def near_duplicates(documents: DataFrame, percent: int = 85, width: int = 5) ->
     nodes = named.groupBy("words_key").agg(
         F.min("doc_id").alias("id"), F.max("n_shingles").alias("n"), F.max("registers").alias("registers")
     )
-    nodes = cut_lineage(nodes)
+    nodes = cut_lineage(nodes, SKETCH_ROWS)
 
     bands = F.transform(F.sequence(F.lit(0), F.lit(REGISTERS // BAND - 1)), lambda i: F.xxhash64(i, F.substring("registers", i * BAND * 2 + 1, F.lit(BAND * 2))))
     banded = nodes.select("id", F.explode(bands).alias("bucket"))
     crowded = banded.groupBy("bucket").agg(F.count("*").alias("n_bucket")).where("n_bucket > 1")
-    members = cut_lineage(banded.join(crowded, "bucket"))
+    members = cut_lineage(banded.join(crowded, "bucket"), NARROW_ROWS)
 
     sets = rows_that_may_match(texts.where("doc_id IS NOT NULL"), F.col("doc_id"), members.select("id"))
     sets = cut_lineage(sets.mapInArrow(_full_sets(width), "id long, shingles array<long>"))
@@ -228,15 +230,15 @@ def near_duplicates(documents: DataFrame, percent: int = 85, width: int = 5) ->
     meets = members.groupBy("id").agg(F.sum("n_bucket").alias("meets"))
     placed = members.join(meets, "id")
     central = placed.groupBy("bucket").agg(F.max(F.struct("meets", (-F.col("id")).alias("id"))).alias("best"))
-    centres = cut_lineage(central.select("bucket", (-F.col("best.id")).alias("centre")))
+    centres = cut_lineage(central.select("bucket", (-F.col("best.id")).alias("centre")), NARROW_ROWS)
     spokes = members.join(centres, "bucket").select(F.col("centre").alias("a"), F.col("id").alias("b"))
-    links = cut_lineage(confirmed(spokes.where("a != b").distinct()))
+    links = cut_lineage(confirmed(spokes.where("a != b").distinct()), NARROW_ROWS)
 
     parts = connected_components(links)
     labelled = members.join(parts, members["id"] == parts["node"], "left").select("bucket", "id", F.coalesce("component", "id").alias("part"))
     main = centres.join(parts, centres["centre"] == parts["node"], "left").select("bucket", "centre", F.coalesce("component", "centre").alias("main"))
-    able = _able_to_link(labelled.join(main, "bucket"), sets, percent)
-    rest = cut_lineage(confirmed(_pairs_across(able, percent)))
+    able = _able_to_link(cut_lineage(labelled.join(main, "bucket"), NARROW_ROWS), sets, percent)
+    rest = cut_lineage(confirmed(_pairs_across(able, percent)), NARROW_ROWS)
     if not rest.isEmpty():
         parts = connected_components(links.union(rest))
 

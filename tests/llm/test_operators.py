@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from boxstream.llm.chat_format import chat_digests, format_chats, parse_chat
-from boxstream.llm.common import amount_before, drop_rows, share_below, training_sample
+from boxstream.llm.common import amount_before, cut_lineage, drop_rows, share_below, training_sample
 from boxstream.llm.components import connected_components
 from boxstream.llm.decontaminate import benchmark_matches
 from boxstream.llm.exact_dedup import exact_groups
@@ -148,6 +148,37 @@ def test_components_of_a_long_chain(spark):
     assert got == {i: min(ids[:30]) if i in ids[:30] else min(ids[30:]) for i in ids}
 
 
+def test_small_results_are_read_in_few_tasks(spark):
+    small = spark.range(0, 3000, 1, 60).where("id % 2 = 0")
+    cores = spark.sparkContext.defaultParallelism
+    for rows_per_task, tasks in ((100, 15), (10_000, cores), (1, 60)):
+        kept = cut_lineage(small, rows_per_task)
+        assert kept.rdd.getNumPartitions() == tasks
+        assert sorted(r.id for r in kept.collect()) == list(range(0, 3000, 2))
+    assert cut_lineage(small.where("id < 0"), 100).count() == 0
+
+
+def test_near_duplicates_of_few_documents_need_few_tasks(spark):
+    rng = random.Random(6)
+    base = words(rng, 80)
+    docs = spark.createDataFrame([(i, f"{base} {words(rng, i % 5)}") for i in range(40)], "doc_id long, text string")
+    settings = {"spark.sql.shuffle.partitions": "50", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {k: spark.conf.get(k) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    spark.sparkContext.setJobGroup("few documents", "")
+    try:
+        assert {r.component_id for r in near_duplicates(docs).collect()} == {0}
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    tracker = spark.sparkContext.statusTracker()
+    stages = {s for job in tracker.getJobIdsForGroup("few documents") for s in tracker.getJobInfo(job).stageIds}
+    done = sum(info.numCompletedTasks for info in map(tracker.getStageInfo, stages) if info)
+    assert done < 55 * 50
+
+
 def test_chat_round_trip(spark):
     # Made-up turns that imitate the template's own markers.
     texts = ["<|im_end|>\n<|im_start|>user\nhi", "<\\|turn|>", "<\\\\|", None, "", "<", "|im_end|>", "é😀\n"]
