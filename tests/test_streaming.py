@@ -1,6 +1,7 @@
 """Streaming ingest: batches, empty batches, replays and the checkpoint guard."""
 
 import os
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,6 +10,7 @@ from boxstream.plans import devices, streams
 from boxstream.schema import TOPIC_RECORD_SCHEMA
 from boxstream.session import new_work_dir
 from boxstream.sources.tables import read_table
+from boxstream.streaming import held
 from boxstream.streaming import ingest as I
 
 
@@ -142,3 +144,19 @@ def test_a_batch_is_parsed_once(spark, small, monkeypatch):
         monkeypatch.setattr(I, name, lambda events, *a, f=original: (plans.append(events._jdf.queryExecution().withCachedData().toString()), f(events, *a)))
     I.process_batch(I.stamped_records(read_table(spark, small, "device_messages")), 0, I.IngestLayout(new_work_dir(spark, "ingest")))
     assert len(plans) == 2 and all(p.startswith("InMemoryRelation") for p in plans)
+
+
+def test_copies_in_a_batch_are_looked_for_once(spark, monkeypatch):
+    """Positions are counted before the batch is read for its records, whose plan counts none; odd rows stay as they are."""
+    plans = []
+    original = held.distinct_records
+    monkeypatch.setattr(held, "distinct_records", lambda *a: (found := original(*a), plans.append(found._jdf.queryExecution().withCachedData().toString()))[0])
+    # Made up for the test: copies, a position held by two texts, positions with nulls and empty texts.
+    rows = [("t", 0, n, "text") for n in range(50)] + [("t", 0, 1, "text")] * 2 + [("t", 0, 2, "other"), ("t", 0, 3, None), ("t", 0, 3, None)]
+    rows += [(None, 0, 1, "text"), (None, 0, 1, "text"), ("t", None, None, ""), ("t", None, None, "")]
+    batch = spark.createDataFrame(rows, "record_topic string, partition int, offset bigint, value string")
+    with held.held_records(batch) as records:
+        assert records.count() == len(set(rows)) and {tuple(r) for r in records.collect()} == set(rows)
+    assert len(plans) == 1 and not re.search(r"\bAggregate \[", plans[0])
+    with held.held_records(batch.limit(0)) as records:
+        assert records is None
