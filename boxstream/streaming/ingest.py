compact_device_table: read a snapshot that no batch has followed as it is

Symptom: Reading the device table right after a compaction shuffled the whole snapshot and ranked its rows again, although it holds one row per key and there was nothing to merge.
Evidence: The last two stages of the query send all 5,896 rows of the newest snapshot, 4.2 MB, through a shuffle and a window that change nothing.
Fix: The merge is left out if the batch log has no folder for a batch later than the snapshot. With later batches the table is merged as before.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1060 -> 1026 s, shuffle 0.75 -> 0.70 GB, spill 0.00 -> 0.00 GB, read 13.96 -> 10.67 GB, longest task 10 -> 12 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 3593 -> 2932 s, shuffle 4.43 -> 4.09 GB, spill 0.00 -> 0.00 GB, read 83.72 -> 63.93 GB, longest task 28 -> 31 s, peak JVM execution memory of a task 206 -> 206 MB; with hot keys, at 1 GB of input CPU 1056 -> 997 s, shuffle 0.75 -> 0.70 GB, spill 0.00 -> 0.00 GB, read 13.95 -> 10.67 GB, longest task 11 -> 13 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -266,7 +266,8 @@ def _table_rows(spark: SparkSession, root: str, initial: DataFrame | None) -> Da
 
     Events of a snapshot and later changes compete by arrival order, so it makes
     no difference when a snapshot was taken. Only rows of the initial table
-    (from_event 0) give way to every event.
+    (from_event 0) give way to every event. A snapshot that no batch has followed
+    is the table: it is read as it is, not merged again.
     """
     layout = IngestLayout(root)
     columns = ["row_key", *STORED_FIELDS, *ARRIVAL_ORDER, "from_event"]
@@ -275,6 +276,8 @@ def _table_rows(spark: SparkSession, root: str, initial: DataFrame | None) -> Da
     if snap is not None:
         upto = snap[1]
         parts.append(spark.read.parquet(snap[0]))
+        if max(_folders(spark, layout.batches), default=-1) <= upto:
+            return parts[0].select(columns)
     elif initial is not None:
         missing = {c: F.lit(None).cast("int") for c in ARRIVAL_ORDER if c not in initial.columns}
         parts.append(initial.withColumns({**missing, "from_event": F.lit(0)}))

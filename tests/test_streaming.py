@@ -160,3 +160,22 @@ def test_copies_in_a_batch_are_looked_for_once(spark, monkeypatch):
     assert len(plans) == 1 and not re.search(r"\bAggregate \[", plans[0])
     with held.held_records(batch.limit(0)) as records:
         assert records is None
+
+
+def test_a_snapshot_is_merged_only_with_later_batches(spark, small):
+    """Right after a compaction the table is the snapshot, read without a shuffle; one more batch is merged with it."""
+    messages = I.stamped_records(read_table(spark, small, "device_messages")).cache()
+    state = devices.device_state(spark, small)
+    root = new_work_dir(spark, "ingest")
+    layout = I.IngestLayout(root)
+    I.process_batch(messages.where("offset % 2 = 0"), 0, layout)
+    merged = _sorted(I.read_device_table(spark, root, state))
+    I.compact(spark, root, state)
+    table = I.read_device_table(spark, root, state)
+    assert "Window" not in table._jdf.queryExecution().optimizedPlan().toString()
+    assert _sorted(table) == merged
+    # A batch that stopped before its log entry does not count; a logged one does.
+    I.process_batch(messages.where("offset % 2 = 1"), 1, layout, steps=("archive", "rejects", "changes"))
+    assert _sorted(I.read_device_table(spark, root, state)) == merged
+    I.process_batch(messages.where("offset % 2 = 1"), 1, layout)
+    assert _sorted(I.read_device_table(spark, root, state)) == _sorted(I.read_device_table(spark, _one_batch(spark, messages), state))
